@@ -47,8 +47,14 @@ def stage_lookup(stages: DataFrame) -> DataFrame:
             .agg(F.min("stage_idx").alias("stage_idx"), F.first("n_stages").alias("n_stages")))
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """Cells with exact repeats removed. Repeats of the key are exact copies, so the key suffices."""
+def distinct_cells(cells: DataFrame, columns=None) -> DataFrame:
+    """Cells with exact repeats removed. Repeats of the key are exact copies, so the key suffices.
+
+    ``columns`` projects before the de-duplication, so wide columns (the probability array, the
+    load time) are not carried through the shuffle when a job does not need them.
+    """
+    if columns is not None:
+        cells = cells.select("subject", "cell_id", *[c for c in columns if c not in ("subject", "cell_id")])
     return cells.dropDuplicates(["subject", "cell_id"])
 
 
@@ -72,7 +78,7 @@ def trajectory_cells(cells: DataFrame, stages: DataFrame, extra: tuple[str, ...]
     Columns: trajectory, subject, cell_id, cell_type, stage_idx (+ ``extra`` cell columns).
     """
     lookup = F.broadcast(stage_lookup(stages).drop("n_stages"))
-    return (distinct_cells(cells).select("subject", "cell_id", "cell_type", *extra)
+    return (distinct_cells(cells, ("cell_type", *extra))
             .join(lookup, "cell_type")
             .select("trajectory", "subject", "cell_id", "cell_type", F.col("stage_idx").cast("int"), *extra))
 
@@ -257,7 +263,7 @@ def label_fates(cells: DataFrame, fate_states: DataFrame) -> DataFrame:
     state_type, prob.
     """
     states = fate_states.where(F.col("state_names").isNotNull()).select("subject", "state_names")
-    probs = distinct_cells(cells).where(F.col("fate_probs").isNotNull()).select("subject", "cell_id", "fate_probs")
+    probs = distinct_cells(cells, ("fate_probs",)).where(F.col("fate_probs").isNotNull())
     n = F.least(F.size("state_names"), F.size("fate_probs"))
     zipped = F.slice(F.arrays_zip(F.col("state_names").alias("state"), F.col("fate_probs").alias("prob")), 1, n)
     return (probs.join(states, "subject")
@@ -302,20 +308,25 @@ def transition_score(cells: DataFrame, fate_states: DataFrame, stages: DataFrame
                     .alias("score")))
 
 
-TRANSITION_SCORE_SQL = f"""
-WITH {STAGE_CTES},
+SCORED_CTES = f"""{STAGE_CTES},
 lastst AS (SELECT trajectory, cell_type AS last_type FROM stages WHERE stage_idx = n_stages),
-fp AS (
-  SELECT c.subject, c.cell_id, CAST(i AS INTEGER) AS state_idx,
-         regexp_replace(s.state_names[i], '_[0-9]+$', '') AS state_type, c.fate_probs[i] AS prob
-  FROM (SELECT DISTINCT subject, cell_id, fate_probs FROM cells WHERE fate_probs IS NOT NULL) c
-  JOIN fate_states s ON c.subject = s.subject AND s.state_names IS NOT NULL,
-  LATERAL (SELECT unnest(generate_series(1, least(len(s.state_names), len(c.fate_probs)))) AS i))
-SELECT t.trajectory, t.subject, t.cell_id, t.cell_type, t.stage_idx, sum(coalesce(f.prob, 0)) AS score
-FROM tcells t JOIN lastst l ON t.trajectory = l.trajectory
-JOIN fp f ON f.subject = t.subject AND f.cell_id = t.cell_id AND f.state_type = l.last_type
-GROUP BY 1, 2, 3, 4, 5
-"""
+probs AS (
+  SELECT t.trajectory, t.subject, t.cell_id, t.cell_type, t.stage_idx, l.last_type, c.fate_probs, s.state_names
+  FROM tcells t JOIN lastst l ON t.trajectory = l.trajectory
+  JOIN dcells c ON c.subject = t.subject AND c.cell_id = t.cell_id AND c.fate_probs IS NOT NULL
+  JOIN fate_states s ON s.subject = t.subject AND s.state_names IS NOT NULL),
+picked AS (
+  SELECT *, list_filter(generate_series(1, least(len(state_names), len(fate_probs))),
+                        lambda i: regexp_replace(state_names[i], '_[0-9]+$', '') = last_type) AS idx
+  FROM probs),
+scored AS (
+  SELECT trajectory, subject, cell_id, cell_type, stage_idx,
+         list_reduce(list_prepend(0.0::DOUBLE, list_transform(idx, lambda i: coalesce(fate_probs[i], 0.0))),
+                     lambda acc, x: acc + x) AS score
+  FROM picked WHERE len(idx) > 0)"""
+
+TRANSITION_SCORE_SQL = f"WITH {SCORED_CTES}\nSELECT * FROM scored"
+
 
 # ---------------------------------------------------------------------------------------------
 # Clinical fields and covariates
@@ -354,7 +365,7 @@ FROM clinical GROUP BY patient_no
 
 def cell_covariates(cells: DataFrame, patients: DataFrame) -> DataFrame:
     """Each distinct cell's own fields plus its subject's clinical fields (null without a record)."""
-    return (distinct_cells(cells).select("subject", "cell_id", "cell_type", *CELL_FIELDS)
+    return (distinct_cells(cells, ("cell_type", *CELL_FIELDS))
             .join(patients.select("subject", *CLINICAL_FIELDS), "subject", "left")
             .select("subject", "cell_id", "cell_type", *CELL_FIELDS, *CLINICAL_FIELDS))
 

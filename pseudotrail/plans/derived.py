@@ -1,7 +1,9 @@
 """Derived tables shared by several jobs, memoised on the :class:`Cohort` they come from.
 
-Each function builds a lazy DataFrame once per cohort instance; a job that uses the same derived
-table in several branches therefore plans it once, and Spark reuses its exchanges.
+Each function builds a DataFrame once per cohort instance. Gene-level tables that many branches
+read (pseudobulk, universe, library sizes) are persisted: they are samples x genes in size, far
+smaller than the entries they come from, and without it every branch would re-plan the scan,
+de-duplication and join of the counts.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pseudotrail.operators import cohort as co
+from pseudotrail.session import keep
 from pseudotrail.sources.tables import Cohort
 
 
@@ -26,20 +29,20 @@ def tcells(c: Cohort) -> DataFrame:
 
 def bulk_all(c: Cohort) -> DataFrame:
     """Pseudobulk of all genes (no annotation filter)."""
-    return c.memo("bulk_all", lambda: co.pseudobulk(c.umi_counts, tcells(c)))
+    return c.memo("bulk_all", lambda: keep(co.pseudobulk(c.umi_counts, tcells(c))))
 
 
 def bulk(c: Cohort) -> DataFrame:
     """Pseudobulk of usable genes: the counts every model of the pipeline works on."""
-    return c.memo("bulk", lambda: co.pseudobulk(c.umi_counts, tcells(c), usable(c), with_cells=False))
+    return c.memo("bulk", lambda: keep(co.pseudobulk(c.umi_counts, tcells(c), usable(c), with_cells=False)))
 
 
 def universe(c: Cohort) -> DataFrame:
-    return c.memo("universe", lambda: co.gene_universe(bulk(c)))
+    return c.memo("universe", lambda: keep(co.gene_universe(bulk(c))))
 
 
 def lib_sizes(c: Cohort) -> DataFrame:
-    return c.memo("lib_sizes", lambda: co.library_sizes(bulk(c)))
+    return c.memo("lib_sizes", lambda: keep(co.library_sizes(bulk(c))))
 
 
 def patients(c: Cohort) -> DataFrame:
@@ -58,3 +61,42 @@ def tentries(c: Cohort) -> DataFrame:
     """Distinct usable-gene entries of trajectory cells, with trajectory and stage."""
     from pseudotrail.operators.variable_genes import trajectory_entries
     return c.memo("tentries", lambda: trajectory_entries(co.cell_entries(c.umi_counts, usable(c)), tcells(c)))
+
+
+def usable_entries(c: Cohort) -> DataFrame:
+    """Distinct count entries of usable genes (all cells)."""
+    return c.memo("usable_entries", lambda: co.cell_entries(c.umi_counts, usable(c)))
+
+
+def sampled(c: Cohort, n: int = 1500) -> DataFrame:
+    """Transition-scored cells capped per subject and trajectory (score-stratified)."""
+    from pseudotrail.operators.alignment import stratified_downsample
+    return c.memo(f"sampled:{n}", lambda: keep(stratified_downsample(scored(c), n=n)))
+
+
+def sequences(c: Cohort, n: int = 1500, length: int = 100):
+    """(sequences, cell_bins) of the sampled cells."""
+    from pseudotrail.operators.alignment import subject_sequences
+    def build():
+        seqs, bins = subject_sequences(sampled(c, n), stages(c), length)
+        return keep(seqs), keep(bins)
+    key = f"sequences:{n}:{length}"
+    if key not in c._memo:
+        c._memo[key] = build()
+    return c._memo[key]
+
+
+def score_time(c: Cohort, n: int = 1500) -> DataFrame:
+    """Sampled cells with the transition score, clipped to [0, 1], as stand-in pseudotime t."""
+    from pyspark.sql import functions as F
+    return sampled(c, n).select("trajectory", "subject", "cell_id",
+                                F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)).alias("t"))
+
+
+def fits(c: Cohort, n: int = 1500) -> DataFrame:
+    """Spline fits of every universe gene on the stand-in pseudotime."""
+    from pseudotrail.operators import smoothing as sm
+    def build():
+        sums, system = sm.spline_sums(score_time(c, n), usable_entries(c), universe(c))
+        return keep(sm.fit_genes(sums, system))
+    return c.memo(f"fits:{n}", build)

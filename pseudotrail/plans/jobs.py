@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pseudotrail.operators import cohort as co
+from pseudotrail.operators import alignment as al
+from pseudotrail.operators import contrasts as ct
+from pseudotrail.operators import smoothing as smo
+from pseudotrail.operators import summaries as sm
 from pseudotrail.operators import variable_genes as vg
 from pseudotrail.plans import derived as d
+from pseudotrail.session import keep
+from pseudotrail.sources import gene_lists as gl
 from pseudotrail.sources.tables import Cohort
 
 # ---------------------------------------------------------------------------------------------
@@ -155,3 +161,149 @@ def prepare_trajectory(spark: SparkSession, root: str) -> DataFrame:
     """Stage one for every trajectory; publishes its tables and returns the usable-gene pseudobulk."""
     from pseudotrail.plans.stages import prepare_trajectory as run
     return run(spark, root)
+
+
+# ---------------------------------------------------------------------------------------------
+# Contrasts, summaries and gene lists
+# ---------------------------------------------------------------------------------------------
+
+
+def _contrasts(c: Cohort) -> DataFrame:
+    return c.memo("contrasts", lambda: keep(ct.pooled_stage_contrasts(d.bulk(c), d.universe(c), d.stages(c))))
+
+
+def _adjusted(c: Cohort) -> DataFrame:
+    return c.memo("adjusted", lambda: keep(ct.bh_adjust(_contrasts(c), ["trajectory", "coef"])))
+
+
+def pooled_stage_contrasts(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled log fold change of each later stage against stage one, with a sign-agreement p-value."""
+    return _contrasts(Cohort(spark, root))
+
+
+def bh_adjust(spark: SparkSession, root: str) -> DataFrame:
+    """Benjamini-Hochberg adjusted p-values of the stage contrasts per trajectory and coefficient."""
+    return _adjusted(Cohort(spark, root))
+
+
+def significant_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Contrast hits: more than 1.5-fold with adjusted p below 0.1."""
+    return ct.significant_genes(_adjusted(Cohort(spark, root)))
+
+
+def contrast_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Largest fold change, smallest adjusted p and hit counts per trajectory and coefficient."""
+    c = Cohort(spark, root)
+    return ct.contrast_summary(_adjusted(c), ct.significant_genes(_adjusted(c)))
+
+
+def subject_cell_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cells, entries, total counts and detected genes per subject and cell type."""
+    c = Cohort(spark, root)
+    return sm.subject_cell_type_summary(c.cells, c.umi_counts)
+
+
+def library_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate per-subject percentiles of per-cell total counts."""
+    c = Cohort(spark, root)
+    return sm.library_size_quantiles(c.cells, c.umi_counts)
+
+
+def genes_detected_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct detected genes per subject and cell type."""
+    c = Cohort(spark, root)
+    return sm.genes_detected_approx(c.cells, c.umi_counts)
+
+
+def gene_list_genes(spark: SparkSession, root: str) -> DataFrame:
+    """The gene of every data line of every gene-list file."""
+    return gl.gene_list_genes(Cohort(spark, root).list_lines)
+
+
+def measured_genes(c: Cohort) -> DataFrame:
+    return d.bulk_all(c).select("trajectory", "gene").distinct()
+
+
+def gene_panel(spark: SparkSession, root: str, markers=()) -> DataFrame:
+    """Each trajectory's smoothing panel from its gene list (or all measured genes)."""
+    c = Cohort(spark, root)
+    return gl.gene_panel(c.trajectories, gl.gene_list_genes(c.list_lines), measured_genes(c), markers)
+
+
+# ---------------------------------------------------------------------------------------------
+# Alignment
+# ---------------------------------------------------------------------------------------------
+
+
+def stratified_downsample(spark: SparkSession, root: str) -> DataFrame:
+    """Scored cells capped at 1,500 per subject and trajectory, keeping the spread of scores."""
+    return d.sampled(Cohort(spark, root))
+
+
+def subject_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's sampled cells as a sequence of at most 100 bin means."""
+    return d.sequences(Cohort(spark, root))[0]
+
+
+def warping_paths(spark: SparkSession, root: str) -> DataFrame:
+    """DTW path and cost of each subject sequence to the position-wise mean template."""
+    return al.warping_paths(d.sequences(Cohort(spark, root))[0])
+
+
+def consensus_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort's average sequence under time warping, per trajectory."""
+    return al.consensus_sequence(d.sequences(Cohort(spark, root))[0])
+
+
+def aligned_pseudotime(spark: SparkSession, root: str) -> DataFrame:
+    """Each sampled cell's place on the shared pseudotime axis."""
+    c = Cohort(spark, root)
+    seqs, bins = d.sequences(c)
+    template = al.consensus_sequence(seqs)
+    return al.aligned_pseudotime(d.sampled(c), bins, seqs, template)
+
+
+# ---------------------------------------------------------------------------------------------
+# Smoothing
+# ---------------------------------------------------------------------------------------------
+
+
+def spline_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Spline coefficients per gene on the stand-in pseudotime (transition score)."""
+    return smo.spline_coefficients(d.fits(Cohort(spark, root)))
+
+
+def gene_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Each gene's spline on a 100-point grid."""
+    return smo.gene_curves(d.fits(Cohort(spark, root)))
+
+
+def gcv_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Generalised cross-validation score of each gene's fit."""
+    return d.fits(Cohort(spark, root)).select("trajectory", "gene", "gcv", "edf")
+
+
+def curve_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cells, mean and sd of expression per gene, subject and pseudotime bin."""
+    c = Cohort(spark, root)
+    return smo.curve_summary(d.score_time(c), d.usable_entries(c), d.universe(c))
+
+
+def mutual_information(spark: SparkSession, root: str) -> DataFrame:
+    """Mutual information between pseudotime and expression, per gene."""
+    c = Cohort(spark, root)
+    return smo.mutual_information(d.score_time(c), d.usable_entries(c), d.universe(c))
+
+
+def dynamic_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Genes informative about pseudotime (mi > 0.5) and well fitted (gcv < 0.98)."""
+    c = Cohort(spark, root)
+    mi = smo.mutual_information(d.score_time(c), d.usable_entries(c), d.universe(c))
+    return smo.dynamic_genes(d.fits(c), mi)
+
+
+def best_fitted_genes(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 lowest-GCV genes among the recurrent variable genes, per trajectory."""
+    c = Cohort(spark, root)
+    variable = vg.recurrent_genes(vg.merge_ranks(vg.variance_ranks(d.tentries(c), d.tcells(c)), 300))
+    return smo.best_fitted_genes(d.fits(c), variable)

@@ -21,13 +21,18 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
-                  app_name: str = "pseudotrail", extra: dict | None = None) -> SparkSession:
-    """A session with the settings above; ``checkpoint_dir`` is applied only when given."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+                  app_name: str = "pseudotrail", extra: dict | None = None,
+                  driver_memory: str = "12g") -> SparkSession:
+    """A session with the settings above; ``checkpoint_dir`` is applied only when given.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs the tasks.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
