@@ -100,3 +100,35 @@ def fits(c: Cohort, n: int = 1500) -> DataFrame:
         sums, system = sm.spline_sums(score_time(c, n), usable_entries(c), universe(c))
         return keep(sm.fit_genes(sums, system))
     return c.memo(f"fits:{n}", build)
+
+
+def curves(c: Cohort, n: int = 1500) -> DataFrame:
+    """Gene curves on the 100-point grid."""
+    from pseudotrail.operators import smoothing as sm
+    return c.memo(f"curves:{n}", lambda: sm.gene_curves(fits(c, n)))
+
+
+def programs(c: Cohort, n: int = 1500) -> DataFrame:
+    """Well-fitted genes grouped by peak-time tercile and ordered for display."""
+    from pseudotrail.operators import programs as pg
+    def build():
+        kept = pg.fitted_genes(fits(c, n))
+        peaks = pg.peak_times(curves(c, n).join(kept, ["trajectory", "gene"], "left_semi"))
+        return keep(pg.order_programs(pg.tercile_clusters(peaks)))
+    return c.memo(f"programs:{n}", build)
+
+
+def enrichment(c: Cohort, n: int = 1500) -> DataFrame:
+    from pseudotrail.operators import enrichment as en
+    return c.memo(f"enrichment:{n}", lambda: keep(en.enrich(programs(c, n), c.gene_sets, universe(c))))
+
+
+def published_terms(c: Cohort, n: int = 1500) -> DataFrame:
+    """Significant, de-duplicated terms."""
+    from pseudotrail.operators import enrichment as en
+    return c.memo(f"terms:{n}", lambda: keep(en.dedup_terms(en.significant_terms(enrichment(c, n)))))
+
+
+def ordered_terms(c: Cohort, n: int = 1500) -> DataFrame:
+    from pseudotrail.operators import enrichment as en
+    return c.memo(f"ordered:{n}", lambda: en.order_terms(published_terms(c, n)))

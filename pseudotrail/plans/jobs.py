@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pseudotrail.operators import cohort as co
 from pseudotrail.operators import alignment as al
 from pseudotrail.operators import contrasts as ct
+from pseudotrail.operators import enrichment as en
+from pseudotrail.operators import programs as pg
 from pseudotrail.operators import smoothing as smo
 from pseudotrail.operators import summaries as sm
 from pseudotrail.operators import variable_genes as vg
@@ -307,3 +309,69 @@ def best_fitted_genes(spark: SparkSession, root: str) -> DataFrame:
     c = Cohort(spark, root)
     variable = vg.recurrent_genes(vg.merge_ranks(vg.variance_ranks(d.tentries(c), d.tcells(c)), 300))
     return smo.best_fitted_genes(d.fits(c), variable)
+
+
+# ---------------------------------------------------------------------------------------------
+# Programs and enrichment
+# ---------------------------------------------------------------------------------------------
+
+
+def order_programs(spark: SparkSession, root: str) -> DataFrame:
+    """Well-fitted genes named Early, Middle, Late by peak-time tercile and numbered for display."""
+    return d.programs(Cohort(spark, root))
+
+
+def shape_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """k-Shape clusters (k = 3) of the well-fitted genes' curves, named by mean peak time."""
+    c = Cohort(spark, root)
+    kept = pg.fitted_genes(d.fits(c))
+    clusters = pg.shape_clusters(d.curves(c).join(kept, ["trajectory", "gene"], "left_semi"))
+    named = pg.order_programs(clusters)
+    return clusters.join(named.select("trajectory", "gene", "category", "position"), ["trajectory", "gene"])
+
+
+def enrich_programs(spark: SparkSession, root: str) -> DataFrame:
+    """Over-representation of each program in each gene-set term."""
+    return d.enrichment(Cohort(spark, root))
+
+
+def significant_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Enrichment rows with adjusted p below 0.05 and more than ten shared genes."""
+    return en.significant_terms(d.enrichment(Cohort(spark, root)))
+
+
+def dedup_terms(spark: SparkSession, root: str) -> DataFrame:
+    """One significant term per distinct shared-gene list."""
+    return d.published_terms(Cohort(spark, root))
+
+
+def order_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The published enrichment table in display order."""
+    return d.ordered_terms(Cohort(spark, root))
+
+
+def top_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest-scoring terms per program."""
+    return en.top_terms(d.published_terms(Cohort(spark, root)))
+
+
+def gene_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Each enriched gene's terms in table order."""
+    return en.gene_terms(d.ordered_terms(Cohort(spark, root)))
+
+
+def enriched_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct genes named in the published enrichment table."""
+    return en.enriched_genes(d.ordered_terms(Cohort(spark, root)))
+
+
+def annotate_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered program curves with their category and terms."""
+    c = Cohort(spark, root)
+    return en.annotate_curves(d.programs(c), d.curves(c), en.gene_terms(d.ordered_terms(c)))
+
+
+def term_density(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel density of each published term's genes along the ordered gene list."""
+    c = Cohort(spark, root)
+    return en.term_density(d.ordered_terms(c), d.programs(c))
