@@ -20,6 +20,10 @@ from pseudotrail.operators import variable_genes as vg
 from pseudotrail.plans import derived as d
 from pseudotrail.session import keep
 from pseudotrail.sources import gene_lists as gl
+from pseudotrail.sources import ingest as ig
+from pseudotrail.sources import wide_matrix as wm
+from pseudotrail.streaming import daily_loads as dl
+from pseudotrail.streaming import pseudobulk_stream as ps
 from pseudotrail.sources.tables import Cohort
 
 # ---------------------------------------------------------------------------------------------
@@ -375,3 +379,50 @@ def term_density(spark: SparkSession, root: str) -> DataFrame:
     """Kernel density of each published term's genes along the ordered gene list."""
     c = Cohort(spark, root)
     return en.term_density(d.ordered_terms(c), d.programs(c))
+
+
+# ---------------------------------------------------------------------------------------------
+# Sources, sinks and streams
+# ---------------------------------------------------------------------------------------------
+
+
+def cohort_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the delivered cells and counts, write them partitioned by subject, summarise."""
+    from pseudotrail.plans.stages import output_dir
+    from pseudotrail.sources.tables import table_path
+    out = output_dir(spark, "cohort_ingest", root)
+    return ig.ingest_cohort(spark, table_path(root, "cells"), table_path(root, "umi_counts"), out)
+
+
+def cohort_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the cell deliveries, month by month in load order, into the cohort cell table."""
+    from pseudotrail.plans.stages import output_dir
+    target = output_dir(spark, "cohort_merge", root)
+    merged = ig.merge_deliveries(spark, Cohort(spark, root).cells, target)
+    return ig.compact(merged, target)
+
+
+def wide_matrix_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Export per-sample sums as one wide CSV and read it back into long form."""
+    from pseudotrail.plans.stages import output_dir
+    c = Cohort(spark, root)
+    path = output_dir(spark, "wide_matrix", root) + "/pseudobulk.csv"
+    wm.write_wide(wm.sample_pseudobulk(c.cells, c.umi_counts), path)
+    return wm.read_wide(spark, path)
+
+
+def streaming_pseudobulk(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the count rows into running per-subject, per-cell-type gene totals."""
+    from pseudotrail.plans.stages import output_dir
+    out = output_dir(spark, "streaming_pseudobulk", root)
+    stream = ps.count_stream(spark, root, glob="umi_counts.parquet")
+    ps.run_totals(stream, Cohort(spark, root).cells, out, f"{out}/_checkpoint")
+    return ps.current_totals(spark, out)
+
+
+def daily_cell_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the cell rows into distinct cells landed per subject and UTC day."""
+    from pseudotrail.plans.stages import output_dir
+    out = output_dir(spark, "daily_cell_loads", root)
+    dl.run_daily(dl.cell_stream(spark, root, glob="cells.parquet"), out, f"{out}/_checkpoint")
+    return dl.current_daily(spark, out)

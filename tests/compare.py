@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -25,6 +26,8 @@ def _norm(value):
         return None
     if isinstance(value, np.generic):
         value = value.item()
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        value = pd.Timestamp(value)
     if isinstance(value, float):
         return None if math.isnan(value) else value
     if hasattr(value, "tolist"):
