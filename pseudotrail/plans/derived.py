@@ -132,3 +132,18 @@ def published_terms(c: Cohort, n: int = 1500) -> DataFrame:
 def ordered_terms(c: Cohort, n: int = 1500) -> DataFrame:
     from pseudotrail.operators import enrichment as en
     return c.memo(f"ordered:{n}", lambda: en.order_terms(published_terms(c, n)))
+
+
+def expression_filter(c: Cohort) -> DataFrame:
+    from pseudotrail.operators import diffexpr as de
+    return c.memo("expression_filter", lambda: keep(de.filter_by_expression(bulk(c), lib_sizes(c), universe(c))))
+
+
+def tmm(c: Cohort) -> DataFrame:
+    from pseudotrail.operators import diffexpr as de
+    return c.memo("tmm", lambda: keep(de.tmm_factors(bulk(c), lib_sizes(c), expression_filter(c))))
+
+
+def logcpm(c: Cohort) -> DataFrame:
+    from pseudotrail.operators import diffexpr as de
+    return c.memo("logcpm", lambda: keep(de.log_cpm(bulk(c), expression_filter(c), tmm(c))))

@@ -8,10 +8,12 @@ except for the jobs whose purpose is to write (ingest, merge, export, streaming,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pseudotrail.operators import cohort as co
 from pseudotrail.operators import alignment as al
 from pseudotrail.operators import contrasts as ct
+from pseudotrail.operators import diffexpr as dx
 from pseudotrail.operators import enrichment as en
 from pseudotrail.operators import programs as pg
 from pseudotrail.operators import smoothing as smo
@@ -426,3 +428,36 @@ def daily_cell_loads(spark: SparkSession, root: str) -> DataFrame:
     out = output_dir(spark, "daily_cell_loads", root)
     dl.run_daily(dl.cell_stream(spark, root, glob="cells.parquet"), out, f"{out}/_checkpoint")
     return dl.current_daily(spark, out)
+
+
+# ---------------------------------------------------------------------------------------------
+# Differential expression
+# ---------------------------------------------------------------------------------------------
+
+
+def drop_empty_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Samples and genes with a non-zero total, as kept for model fitting."""
+    return dx.drop_empty_margins(d.bulk(Cohort(spark, root)))
+
+
+def filter_by_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each universe gene has enough counts in enough samples for testing."""
+    return d.expression_filter(Cohort(spark, root))
+
+
+def tmm_factors(spark: SparkSession, root: str) -> DataFrame:
+    """TMM normalisation factor per trajectory sample."""
+    return d.tmm(Cohort(spark, root))
+
+
+def log_cpm(spark: SparkSession, root: str) -> DataFrame:
+    """Log2 counts per million on the kept-gene by sample grid."""
+    return d.logcpm(Cohort(spark, root))
+
+
+def linear_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Blocked GLS fit of log-CPM on stage with weights 1 + ln(1 + count) and within-subject rho 0.2."""
+    c = Cohort(spark, root)
+    data = d.logcpm(c).select("trajectory", "gene", "subject", "stage_idx", F.col("log_cpm").alias("y"),
+                              (1 + F.log1p(F.col("count").cast("double"))).alias("w"))
+    return dx.linear_fit(data, d.stages(c), rho=0.2)
