@@ -21,9 +21,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pseudotrail.functions.joins import checked_broadcast
 from pseudotrail.operators.contrasts import bh_adjust
+from pseudotrail.session import cut_lineage
 
 TOL = 1e-14
 SAMPLE = ["trajectory", "subject", "stage_idx"]
@@ -295,3 +297,189 @@ FROM bulk GROUP BY 1, 3, 4 HAVING sum(value) > 0
 UNION ALL
 SELECT trajectory, 'gene' AS kind, NULL, NULL, gene, CAST(sum(value) AS BIGINT) FROM bulk GROUP BY 1, 5
 HAVING sum(value) > 0"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Precision weights, within-subject correlation, moderated t
+# ---------------------------------------------------------------------------------------------
+
+
+def fitted_values(data: DataFrame, fit: DataFrame) -> DataFrame:
+    """mu = X beta per sample for the stage design: intercept plus the sample's own stage effect."""
+    beta = fit.groupBy("trajectory", "gene").agg(F.map_from_entries(F.collect_list(
+        F.struct("coef", F.coalesce("beta", F.lit(0.0))))).alias("_b"))
+    own = F.when(F.col("stage_idx") > 1, F.coalesce(F.element_at("_b", F.concat(F.lit("stage_"), F.col("stage_idx")
+                                                                                 .cast("string"))), F.lit(0.0))) \
+        .otherwise(F.lit(0.0))
+    return data.join(beta, ["trajectory", "gene"]).withColumn(
+        "mu", F.coalesce(F.element_at("_b", F.lit("intercept")), F.lit(0.0)) + own).drop("_b")
+
+
+def precision_weights(cpm: DataFrame, factors: DataFrame, stages: DataFrame, span: float = 0.5,
+                      rho: DataFrame | None = None) -> DataFrame:
+    """voom precision weights per gene and sample (Law et al. 2014).
+
+    Fit each gene with unit weights; smooth sqrt(residual sd) on the mean log count
+    (mean log-CPM + mean log2(effective library + 1) - log2(1e6)) by a local linear trend with
+    ``span``; each weight is trend(fitted log count)^-4, the trend held flat beyond its ends.
+    The trend is fitted at anchor points without robustness iterations. ``rho`` (trajectory, rho)
+    makes the fit block-correlated, as in the second pass of stage two.
+    Columns: trajectory, gene, subject, stage_idx, y, count, weight.
+    """
+    data = cpm.select("trajectory", "gene", "subject", "stage_idx", "count", F.col("log_cpm").alias("y"),
+                      F.lit(1.0).alias("w"))
+    if rho is None:
+        fit = linear_fit(data, stages, rho=0.0)
+    else:
+        fit = linear_fit(data.join(F.broadcast(rho), "trajectory"), stages, rho="rho")
+    fit = cut_lineage(fit)
+    sigma = fit.groupBy("trajectory", "gene").agg(F.first("sigma", ignorenulls=True).alias("sigma"))
+    eff = factors.select(*SAMPLE, F.log2(F.col("lib_size") * F.col("norm_factor") + 1).alias("log_lib"))
+    mean_lib = eff.groupBy("trajectory").agg(F.avg("log_lib").alias("mean_log_lib"))
+    amean = data.groupBy("trajectory", "gene").agg(F.avg("y").alias("amean"))
+    pts = cut_lineage(amean.join(sigma, ["trajectory", "gene"]).join(F.broadcast(mean_lib), "trajectory")
+                      .where(F.col("sigma").isNotNull())
+                      .select("trajectory", "gene", (F.col("amean") + F.col("mean_log_lib") - math.log2(1e6))
+                              .alias("x"), F.sqrt("sigma").alias("y")))
+    from pseudotrail.operators.trend import interpolate, local_polynomial
+    fits, ranges = local_polynomial(pts, ["trajectory"], degree=1, span=span)
+    fits, ranges = cut_lineage(fits), cut_lineage(ranges)
+    mu = fitted_values(data, fit).join(eff, SAMPLE).withColumn(
+        "x", F.col("mu") + F.col("log_lib") - math.log2(1e6))
+    located = interpolate(mu, ["trajectory"], "x", fits, ranges, out="trend")
+    return located.select("trajectory", "gene", "subject", "stage_idx", "y", "count",
+                          (1.0 / F.pow(F.greatest(F.col("trend"), F.lit(1e-8)), 4)).alias("weight"))
+
+
+def block_correlation(weighted: DataFrame, stages: DataFrame, trim: float = 0.15) -> DataFrame:
+    """Within-subject correlation per gene and a consensus per trajectory.
+
+    Per gene, the intraclass correlation of the weighted residuals of a per-gene fit across subject
+    blocks (one-way ANOVA moment estimator), clipped to (-0.99, 0.99); the consensus is
+    tanh of the ``trim``-trimmed mean of atanh(rho) over genes, 0 when every block has one sample.
+    Columns: trajectory, gene, rho, consensus.
+    """
+    data = weighted.select("trajectory", "gene", "subject", "stage_idx", "y", F.col("weight").alias("w"))
+    fit = cut_lineage(linear_fit(data, stages, rho=0.0))
+    res = fitted_values(data, fit).withColumn("r", F.sqrt("w") * (F.col("y") - F.col("mu")))
+    blocks = res.groupBy("trajectory", "gene", "subject").agg(
+        F.count(F.lit(1)).alias("m"), F.sum("r").alias("sr"), F.sum(F.col("r") * F.col("r")).alias("srr"))
+    g = blocks.groupBy("trajectory", "gene").agg(
+        F.sum("m").alias("n"), F.count(F.lit(1)).alias("b"), F.sum("sr").alias("sr"), F.sum("srr").alias("srr"),
+        F.sum(F.col("sr") * F.col("sr") / F.col("m")).alias("between"), F.sum(F.col("m") * F.col("m")).alias("m2"))
+    ssb = F.col("between") - F.col("sr") * F.col("sr") / F.col("n")
+    ssw = F.col("srr") - F.col("between")
+    msb = ssb / (F.col("b") - 1)
+    msw = ssw / (F.col("n") - F.col("b"))
+    m0 = (F.col("n") - F.col("m2") / F.col("n")) / (F.col("b") - 1)
+    icc = (msb - msw) / (msb + (m0 - 1) * msw)
+    ok = (F.col("b") > 1) & (F.col("n") > F.col("b")) & ((msb + (m0 - 1) * msw) != 0)
+    rho = cut_lineage(g.select("trajectory", "gene",
+                               F.when(ok, F.least(F.greatest(icc, F.lit(-0.99)), F.lit(0.99))).alias("rho")))
+    z = rho.where(F.col("rho").isNotNull()).withColumn("z", F.atanh("rho"))
+    bounds = z.groupBy("trajectory").agg(F.percentile_approx("z", [trim, 1 - trim], 10_000).alias("_q"))
+    cons = (z.join(F.broadcast(bounds), "trajectory")
+            .where((F.col("z") >= F.col("_q")[0]) & (F.col("z") <= F.col("_q")[1]))
+            .groupBy("trajectory").agg(F.tanh(F.avg("z")).alias("consensus")))
+    return rho.join(F.broadcast(cons), "trajectory", "left").select(
+        "trajectory", "gene", "rho", F.coalesce("consensus", F.lit(0.0)).alias("consensus"))
+
+
+def _prior(pdf: pd.DataFrame) -> pd.DataFrame:
+    from pseudotrail.functions.stats import digamma, trigamma, trigamma_inverse
+    out = []
+    for rec in pdf.itertuples(index=False):
+        d = float(rec.d)
+        half = np.array([d / 2])
+        e_mean = rec.mean_log_s2 - float(digamma(half)[0]) + math.log(d / 2)
+        target = (rec.var_log_s2 if rec.var_log_s2 == rec.var_log_s2 else 0.0) - float(trigamma(half)[0])
+        if target > 0:
+            d0 = 2 * trigamma_inverse(target)
+            s0 = math.exp(e_mean + float(digamma(np.array([d0 / 2]))[0]) - math.log(d0 / 2))
+        else:
+            d0 = math.inf
+            s0 = math.exp(e_mean)
+        out.append((rec.trajectory, d0, s0))
+    return pd.DataFrame(out, columns=["trajectory", "d0", "s0_sq"])
+
+
+@F.pandas_udf(T.DoubleType())
+def _two_sided_p(t: pd.Series, df: pd.Series) -> pd.Series:
+    from pseudotrail.functions.stats import t_two_sided
+    return pd.Series(t_two_sided(t.to_numpy(dtype=float), df.to_numpy(dtype=float)))
+
+
+def moderated_t(fit: DataFrame, amean: DataFrame, proportion: float = 0.01) -> DataFrame:
+    """Empirical Bayes moderated t-statistics (Smyth 2004) per gene and coefficient.
+
+    The prior (d0, s0^2) is estimated per trajectory from the residual variances by matching the
+    moments of log s^2 (no trend on expression, no robust mode). s~^2 = (d0 s0^2 + d s^2)/(d0 + d),
+    t = beta / (u s~), two-sided p on min(d + d0, sum of d) degrees of freedom. The log-odds use
+    ``proportion`` of genes differing and a prior coefficient variance estimated from the genes with
+    the largest |t|.
+    Columns: trajectory, gene, coef, log_fc, ave_expr, t, p_value, log_odds, df_total.
+    """
+    genes = (fit.groupBy("trajectory", "gene")
+             .agg(F.first("sigma", ignorenulls=True).alias("sigma"), F.first("df").alias("d"))
+             .where(F.col("sigma").isNotNull() & (F.col("sigma") > 0) & (F.col("d") > 0)))
+    stats = genes.groupBy("trajectory").agg(
+        F.avg(F.log(F.col("sigma") * F.col("sigma"))).alias("mean_log_s2"),
+        F.var_samp(F.log(F.col("sigma") * F.col("sigma"))).alias("var_log_s2"),
+        F.first("d").alias("d"), F.sum("d").alias("sum_d"))
+    prior = stats.groupBy("trajectory").applyInPandas(_prior, "trajectory string, d0 double, s0_sq double")
+    prior = cut_lineage(prior.join(stats.select("trajectory", "sum_d"), "trajectory"))
+    j = (fit.where(F.col("beta").isNotNull()).join(F.broadcast(prior), "trajectory")
+         .join(amean, ["trajectory", "gene"], "left"))
+    s2 = F.col("sigma") * F.col("sigma")
+    finite = ~F.isnan("d0") & (F.col("d0") < F.lit(float("inf")))
+    post = F.when(finite, (F.col("d0") * F.col("s0_sq") + F.col("df") * s2) / (F.col("d0") + F.col("df"))) \
+        .otherwise(F.col("s0_sq"))
+    df_total = F.when(finite, F.least(F.col("df") + F.col("d0"), F.col("sum_d"))).otherwise(F.col("sum_d"))
+    j = j.withColumn("s2_post", post).withColumn("df_total", df_total.cast("double"))
+    j = cut_lineage(j.withColumn("t", F.col("beta") / (F.col("stdev_unscaled") * F.sqrt("s2_post"))))
+    top = Window.partitionBy("trajectory", "coef").orderBy(F.abs("t").desc())
+    v0 = (j.withColumn("_r", F.row_number().over(top))
+          .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("trajectory", "coef")))
+          .where(F.col("_r") <= F.greatest(F.lit(1), F.ceil(F.col("_n") * proportion)))
+          .groupBy("trajectory", "coef")
+          .agg(F.avg(F.col("beta") * F.col("beta") - F.col("stdev_unscaled") * F.col("stdev_unscaled")
+                     * F.col("s2_post")).alias("_v0raw")))
+    v0 = v0.select("trajectory", "coef", F.least(F.greatest(F.col("_v0raw"), F.lit(0.01)), F.lit(16.0)).alias("v0"))
+    j = j.join(F.broadcast(v0), ["trajectory", "coef"])
+    u2 = F.col("stdev_unscaled") * F.col("stdev_unscaled")
+    r = (u2 + F.col("v0")) / u2
+    t2 = F.col("t") * F.col("t")
+    dft = F.col("df_total")
+    log_odds = (math.log(proportion / (1 - proportion)) - F.log(r) / 2
+                + (dft + 1) / 2 * F.log((t2 + dft) / (t2 / r + dft)))
+    return j.select("trajectory", "gene", "coef", F.col("beta").alias("log_fc"), F.col("amean").alias("ave_expr"),
+                    "t", _two_sided_p(F.col("t"), F.col("df_total")).alias("p_value"), log_odds.alias("log_odds"),
+                    "df_total")
+
+
+def top_table(moderated: DataFrame, fold: float = 1.5, alpha: float = 0.1) -> DataFrame:
+    """One row per gene and non-intercept coefficient, BH-adjusted per (trajectory, coef), with hits.
+
+    ``hit`` marks abs(log_fc) > log2(fold) and adj_p < alpha.
+    """
+    rows = moderated.where(F.col("coef") != "intercept")
+    adjusted = bh_adjust(rows, ["trajectory", "coef"])
+    hit = (F.abs("log_fc") > math.log2(fold)) & (F.col("adj_p") < alpha)
+    return adjusted.select("trajectory", "coef", "gene", "log_fc", "ave_expr", "t", "p_value", "adj_p", "log_odds",
+                           F.coalesce(hit, F.lit(False)).alias("hit"))
+
+
+def differential_expression(cpm: DataFrame, factors: DataFrame, stages: DataFrame) -> dict[str, DataFrame]:
+    """Stage two: weights and correlation estimated twice, then the blocked weighted fit and tests."""
+    first = cut_lineage(precision_weights(cpm, factors, stages))
+    rho1 = block_correlation(first, stages).select("trajectory", F.col("consensus").alias("rho")).distinct()
+    weights = cut_lineage(precision_weights(cpm, factors, stages, rho=cut_lineage(rho1)))
+    corr2 = block_correlation(weights, stages)
+    rho = corr2.select("trajectory", F.col("consensus").alias("rho")).distinct()
+    data = weights.select("trajectory", "gene", "subject", "stage_idx", "y", "count", F.col("weight").alias("w"))
+    fit = cut_lineage(linear_fit(data.join(F.broadcast(cut_lineage(rho)), "trajectory"), stages, rho="rho"))
+    amean = data.groupBy("trajectory", "gene").agg(F.avg("y").alias("amean"))
+    moderated = moderated_t(fit, amean)
+    table = top_table(moderated)
+    return {"weights": weights, "correlation": corr2, "fit": fit, "table": table,
+            "hits": table.where("hit")}

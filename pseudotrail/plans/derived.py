@@ -1,9 +1,11 @@
 """Derived tables shared by several jobs, memoised on the :class:`Cohort` they come from.
 
-Each function builds a DataFrame once per cohort instance. Gene-level tables that many branches
-read (pseudobulk, universe, library sizes) are persisted: they are samples x genes in size, far
-smaller than the entries they come from, and without it every branch would re-plan the scan,
-de-duplication and join of the counts.
+Each function builds a DataFrame once per cohort instance. Tables that many later steps read
+(pseudobulk, universe, library sizes, fits, programs, normalisation) are checkpointed into the
+shared checkpoint folder: they are samples x genes or genes in size, far smaller than the entries
+they come from. Without the cut every later reference would copy the whole plan below it (scan,
+de-duplication, joins), plans would grow exponentially along the pipeline, and a lost executor
+would recompute from the raw counts.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pseudotrail.operators import cohort as co
-from pseudotrail.session import keep
+from pseudotrail.session import cut_lineage
 from pseudotrail.sources.tables import Cohort
 
 
@@ -29,20 +31,20 @@ def tcells(c: Cohort) -> DataFrame:
 
 def bulk_all(c: Cohort) -> DataFrame:
     """Pseudobulk of all genes (no annotation filter)."""
-    return c.memo("bulk_all", lambda: keep(co.pseudobulk(c.umi_counts, tcells(c))))
+    return c.memo("bulk_all", lambda: cut_lineage(co.pseudobulk(c.umi_counts, tcells(c))))
 
 
 def bulk(c: Cohort) -> DataFrame:
     """Pseudobulk of usable genes: the counts every model of the pipeline works on."""
-    return c.memo("bulk", lambda: keep(co.pseudobulk(c.umi_counts, tcells(c), usable(c), with_cells=False)))
+    return c.memo("bulk", lambda: cut_lineage(co.pseudobulk(c.umi_counts, tcells(c), usable(c), with_cells=False)))
 
 
 def universe(c: Cohort) -> DataFrame:
-    return c.memo("universe", lambda: keep(co.gene_universe(bulk(c))))
+    return c.memo("universe", lambda: cut_lineage(co.gene_universe(bulk(c))))
 
 
 def lib_sizes(c: Cohort) -> DataFrame:
-    return c.memo("lib_sizes", lambda: keep(co.library_sizes(bulk(c))))
+    return c.memo("lib_sizes", lambda: cut_lineage(co.library_sizes(bulk(c))))
 
 
 def patients(c: Cohort) -> DataFrame:
@@ -71,7 +73,7 @@ def usable_entries(c: Cohort) -> DataFrame:
 def sampled(c: Cohort, n: int = 1500) -> DataFrame:
     """Transition-scored cells capped per subject and trajectory (score-stratified)."""
     from pseudotrail.operators.alignment import stratified_downsample
-    return c.memo(f"sampled:{n}", lambda: keep(stratified_downsample(scored(c), n=n)))
+    return c.memo(f"sampled:{n}", lambda: cut_lineage(stratified_downsample(scored(c), n=n)))
 
 
 def sequences(c: Cohort, n: int = 1500, length: int = 100):
@@ -79,7 +81,7 @@ def sequences(c: Cohort, n: int = 1500, length: int = 100):
     from pseudotrail.operators.alignment import subject_sequences
     def build():
         seqs, bins = subject_sequences(sampled(c, n), stages(c), length)
-        return keep(seqs), keep(bins)
+        return cut_lineage(seqs), cut_lineage(bins)
     key = f"sequences:{n}:{length}"
     if key not in c._memo:
         c._memo[key] = build()
@@ -98,7 +100,7 @@ def fits(c: Cohort, n: int = 1500) -> DataFrame:
     from pseudotrail.operators import smoothing as sm
     def build():
         sums, system = sm.spline_sums(score_time(c, n), usable_entries(c), universe(c))
-        return keep(sm.fit_genes(sums, system))
+        return cut_lineage(sm.fit_genes(sums, system))
     return c.memo(f"fits:{n}", build)
 
 
@@ -114,19 +116,19 @@ def programs(c: Cohort, n: int = 1500) -> DataFrame:
     def build():
         kept = pg.fitted_genes(fits(c, n))
         peaks = pg.peak_times(curves(c, n).join(kept, ["trajectory", "gene"], "left_semi"))
-        return keep(pg.order_programs(pg.tercile_clusters(peaks)))
+        return cut_lineage(pg.order_programs(pg.tercile_clusters(peaks)))
     return c.memo(f"programs:{n}", build)
 
 
 def enrichment(c: Cohort, n: int = 1500) -> DataFrame:
     from pseudotrail.operators import enrichment as en
-    return c.memo(f"enrichment:{n}", lambda: keep(en.enrich(programs(c, n), c.gene_sets, universe(c))))
+    return c.memo(f"enrichment:{n}", lambda: cut_lineage(en.enrich(programs(c, n), c.gene_sets, universe(c))))
 
 
 def published_terms(c: Cohort, n: int = 1500) -> DataFrame:
     """Significant, de-duplicated terms."""
     from pseudotrail.operators import enrichment as en
-    return c.memo(f"terms:{n}", lambda: keep(en.dedup_terms(en.significant_terms(enrichment(c, n)))))
+    return c.memo(f"terms:{n}", lambda: cut_lineage(en.dedup_terms(en.significant_terms(enrichment(c, n)))))
 
 
 def ordered_terms(c: Cohort, n: int = 1500) -> DataFrame:
@@ -136,14 +138,14 @@ def ordered_terms(c: Cohort, n: int = 1500) -> DataFrame:
 
 def expression_filter(c: Cohort) -> DataFrame:
     from pseudotrail.operators import diffexpr as de
-    return c.memo("expression_filter", lambda: keep(de.filter_by_expression(bulk(c), lib_sizes(c), universe(c))))
+    return c.memo("expression_filter", lambda: cut_lineage(de.filter_by_expression(bulk(c), lib_sizes(c), universe(c))))
 
 
 def tmm(c: Cohort) -> DataFrame:
     from pseudotrail.operators import diffexpr as de
-    return c.memo("tmm", lambda: keep(de.tmm_factors(bulk(c), lib_sizes(c), expression_filter(c))))
+    return c.memo("tmm", lambda: cut_lineage(de.tmm_factors(bulk(c), lib_sizes(c), expression_filter(c))))
 
 
 def logcpm(c: Cohort) -> DataFrame:
     from pseudotrail.operators import diffexpr as de
-    return c.memo("logcpm", lambda: keep(de.log_cpm(bulk(c), expression_filter(c), tmm(c))))
+    return c.memo("logcpm", lambda: cut_lineage(de.log_cpm(bulk(c), expression_filter(c), tmm(c))))

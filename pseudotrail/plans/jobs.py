@@ -20,7 +20,7 @@ from pseudotrail.operators import smoothing as smo
 from pseudotrail.operators import summaries as sm
 from pseudotrail.operators import variable_genes as vg
 from pseudotrail.plans import derived as d
-from pseudotrail.session import keep
+from pseudotrail.session import cut_lineage
 from pseudotrail.sources import gene_lists as gl
 from pseudotrail.sources import ingest as ig
 from pseudotrail.sources import wide_matrix as wm
@@ -177,11 +177,11 @@ def prepare_trajectory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _contrasts(c: Cohort) -> DataFrame:
-    return c.memo("contrasts", lambda: keep(ct.pooled_stage_contrasts(d.bulk(c), d.universe(c), d.stages(c))))
+    return c.memo("contrasts", lambda: cut_lineage(ct.pooled_stage_contrasts(d.bulk(c), d.universe(c), d.stages(c))))
 
 
 def _adjusted(c: Cohort) -> DataFrame:
-    return c.memo("adjusted", lambda: keep(ct.bh_adjust(_contrasts(c), ["trajectory", "coef"])))
+    return c.memo("adjusted", lambda: cut_lineage(ct.bh_adjust(_contrasts(c), ["trajectory", "coef"])))
 
 
 def pooled_stage_contrasts(spark: SparkSession, root: str) -> DataFrame:
@@ -461,3 +461,43 @@ def linear_fit(spark: SparkSession, root: str) -> DataFrame:
     data = d.logcpm(c).select("trajectory", "gene", "subject", "stage_idx", F.col("log_cpm").alias("y"),
                               (1 + F.log1p(F.col("count").cast("double"))).alias("w"))
     return dx.linear_fit(data, d.stages(c), rho=0.2)
+
+
+def _weights(c: Cohort) -> DataFrame:
+    return c.memo("weights", lambda: cut_lineage(dx.precision_weights(d.logcpm(c), d.tmm(c), d.stages(c))))
+
+
+def precision_weights(spark: SparkSession, root: str) -> DataFrame:
+    """voom precision weight per gene and sample."""
+    return _weights(Cohort(spark, root))
+
+
+def block_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Within-subject correlation per gene and its trimmed consensus per trajectory."""
+    c = Cohort(spark, root)
+    return dx.block_correlation(_weights(c), d.stages(c))
+
+
+def _de(c: Cohort) -> dict:
+    key = "de"
+    if key not in c._memo:
+        out = dx.differential_expression(d.logcpm(c), d.tmm(c), d.stages(c))
+        out["table"] = cut_lineage(out["table"])
+        c._memo[key] = out
+    return c._memo[key]
+
+
+def moderated_t(spark: SparkSession, root: str) -> DataFrame:
+    """Moderated t, p-value and log-odds per gene and coefficient of the weighted blocked fit."""
+    c = Cohort(spark, root)
+    weights = _weights(c)
+    rho = dx.block_correlation(weights, d.stages(c)).select("trajectory", F.col("consensus").alias("rho")).distinct()
+    data = weights.select("trajectory", "gene", "subject", "stage_idx", "y", F.col("weight").alias("w"))
+    fit = dx.linear_fit(data.join(F.broadcast(rho), "trajectory"), d.stages(c), rho="rho")
+    amean = data.groupBy("trajectory", "gene").agg(F.avg("y").alias("amean"))
+    return dx.moderated_t(fit, amean)
+
+
+def top_table(spark: SparkSession, root: str) -> DataFrame:
+    """Differential-expression table per gene and stage coefficient, with the hit flag."""
+    return _de(Cohort(spark, root))["table"]
