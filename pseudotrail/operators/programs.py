@@ -154,7 +154,11 @@ def shape_clusters(curves: DataFrame, k: int = 3, max_iter: int = 10, max_shift:
     pts = F.array_sort(F.collect_list(F.struct("grid_idx", "y")))
     vecs = curves.groupBy("trajectory", "gene").agg(pts.alias("_p")).select(
         "trajectory", "gene", F.col("_p.y").alias("curve"))
-    length = curves.agg(F.max("grid_idx")).collect()[0][0] + 1
+    top = curves.agg(F.max("grid_idx")).collect()[0][0]
+    if top is None:
+        spark = curves.sparkSession
+        return spark.createDataFrame([], "trajectory string, gene string, peak_x double, cluster int, distance double")
+    length = top + 1
     max_shift = max(1, length // 10) if max_shift is None else max_shift
     peaks = peak_times(curves)
     vecs = cut_lineage(vecs.join(peaks, ["trajectory", "gene"]))

@@ -501,3 +501,32 @@ def moderated_t(spark: SparkSession, root: str) -> DataFrame:
 def top_table(spark: SparkSession, root: str) -> DataFrame:
     """Differential-expression table per gene and stage coefficient, with the hit flag."""
     return _de(Cohort(spark, root))["table"]
+
+
+# ---------------------------------------------------------------------------------------------
+# Pipeline stages
+# ---------------------------------------------------------------------------------------------
+
+
+def differential_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Stage two: publish the differential-expression table and hits per trajectory."""
+    from pseudotrail.plans.stages import differential_expression_job
+    return differential_expression_job(spark, root)
+
+
+def align_and_smooth(spark: SparkSession, root: str) -> DataFrame:
+    """Stage three on the variable-gene panel: publish alignment, curves, summaries and scores."""
+    from pseudotrail.plans.stages import align_and_smooth_job
+    return align_and_smooth_job(spark, root)
+
+
+def report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Stage four: programs, enrichment and display tables; returns the ordered programs."""
+    from pseudotrail.plans.stages import report_tables_job
+    return report_tables_job(spark, root)
+
+
+def run_all_trajectories(spark: SparkSession, root: str) -> DataFrame:
+    """All stages for all trajectories; returns row counts of every published table."""
+    from pseudotrail.plans.stages import run_all
+    return run_all(spark, root)

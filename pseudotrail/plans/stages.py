@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pseudotrail.operators import cohort as co
 from pseudotrail.operators import variable_genes as vg
@@ -24,6 +25,14 @@ def publish(df: DataFrame, path: str, partition: str = "trajectory") -> None:
      .partitionBy(partition).parquet(path))
 
 
+def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a table written by :func:`publish` with ``like``'s schema and column order.
+
+    The schema is given explicitly, so an empty table (no data files) reads back as empty.
+    """
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def output_dir(spark: SparkSession, job: str, root: str) -> str:
     """A stable folder per job and cohort below the shared root, so reruns overwrite in place."""
     return work_dir(spark, job, run_id=hashlib.sha1(root.encode()).hexdigest()[:16])
@@ -53,5 +62,151 @@ def prepare_trajectory(spark: SparkSession, root: str, out: str | None = None, n
     publish(tables["pseudobulk"], f"{out}/pseudobulk")
     publish(tables["hvg"], f"{out}/hvg")
     publish(tables["bulk"], f"{out}/bulk")
-    return (spark.read.parquet(f"{out}/bulk")
-            .select("trajectory", "subject", "stage_idx", "cell_type", "gene", "value"))
+    return read_published(spark, f"{out}/bulk", tables["bulk"]).select(
+        "trajectory", "subject", "stage_idx", "cell_type", "gene", "value")
+
+
+# ---------------------------------------------------------------------------------------------
+# Stage two: differential expression
+# ---------------------------------------------------------------------------------------------
+
+
+def differential_expression_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stage two for every trajectory: publish the full table and the hits, return the table."""
+    from pseudotrail.operators import diffexpr as dx
+    c = Cohort(spark, root)
+    out = out or output_dir(spark, "differential_expression", root)
+    tables = dx.differential_expression(d.logcpm(c), d.tmm(c), d.stages(c))
+    publish(tables["table"], f"{out}/table")
+    publish(tables["table"].where("hit"), f"{out}/hits")
+    return read_published(spark, f"{out}/table", tables["table"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Stage three: align and smooth
+# ---------------------------------------------------------------------------------------------
+
+
+def smoothing_panel(c: Cohort, gene_source: str = "hvg", n_top: int = 300, markers=()) -> DataFrame:
+    """The genes to smooth per trajectory: variable genes, test hits, listed genes or all genes."""
+    from pseudotrail.operators import diffexpr as dx
+    from pseudotrail.sources import gene_lists as gl
+    if gene_source == "all":
+        return d.universe(c).select("trajectory", "gene")
+    if gene_source == "de":
+        table = dx.differential_expression(d.logcpm(c), d.tmm(c), d.stages(c))["table"]
+        return table.where("hit").select("trajectory", "gene").distinct()
+    if gene_source == "list":
+        measured = d.bulk_all(c).select("trajectory", "gene").distinct()
+        return gl.gene_panel(c.trajectories, gl.gene_list_genes(c.list_lines), measured, markers)
+    merged = vg.merge_ranks(vg.variance_ranks(d.tentries(c), d.tcells(c)), n_top)
+    return vg.recurrent_genes(merged).select("trajectory", "gene")
+
+
+def align_and_smooth(c: Cohort, panel: DataFrame, n: int = 1500, length: int = 100) -> dict[str, DataFrame]:
+    """Stage three: downsample, align subjects, then smooth the panel genes on aligned pseudotime."""
+    from pseudotrail.operators import alignment as al
+    from pseudotrail.operators import smoothing as smo
+    from pseudotrail.session import cut_lineage
+    seqs, bins = d.sequences(c, n, length)
+    template = cut_lineage(al.consensus_sequence(seqs))
+    aligned = cut_lineage(al.aligned_pseudotime(d.sampled(c, n), bins, seqs, template))
+    cells_t = aligned.select("trajectory", "subject", "cell_id", F.col("pseudotime").alias("t"))
+    genes = cut_lineage(panel.select("trajectory", "gene").distinct())
+    sums, system = smo.spline_sums(cells_t, d.usable_entries(c), genes)
+    fits = cut_lineage(smo.fit_genes(sums, system))
+    return {
+        "aligned": aligned,
+        "template": template,
+        "curves": smo.gene_curves(fits),
+        "summary": smo.curve_summary(cells_t, d.usable_entries(c), genes),
+        "scores": fits.select("trajectory", "gene", "gcv", "edf").join(
+            smo.mutual_information(cells_t, d.usable_entries(c), genes), ["trajectory", "gene"]),
+    }
+
+
+def align_and_smooth_job(spark: SparkSession, root: str, gene_source: str = "hvg", out: str | None = None) -> DataFrame:
+    """Stage three for every trajectory; publishes aligned cells, curves, summaries and scores."""
+    c = Cohort(spark, root)
+    out = out or output_dir(spark, "align_and_smooth", root)
+    tables = align_and_smooth(c, smoothing_panel(c, gene_source))
+    for name in ("aligned", "template", "curves", "summary", "scores"):
+        publish(tables[name], f"{out}/{name}")
+    return read_published(spark, f"{out}/scores", tables["scores"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Stage four: report tables
+# ---------------------------------------------------------------------------------------------
+
+
+def report(c: Cohort, curves: DataFrame, scores: DataFrame, mi_min: float = 0.5, gcv_max: float = 0.98,
+           k: int = 3) -> dict[str, DataFrame]:
+    """Stage four: cluster dynamic genes' curves, name programs, test them and build the tables."""
+    from pseudotrail.operators import enrichment as en
+    from pseudotrail.operators import programs as pg
+    from pseudotrail.session import cut_lineage
+    dynamic = scores.where((F.col("mi") > mi_min) & (F.col("gcv") < gcv_max)).select("trajectory", "gene")
+    kept_curves = cut_lineage(curves.join(dynamic, ["trajectory", "gene"], "left_semi"))
+    clusters = pg.shape_clusters(kept_curves, k=k)
+    programs = cut_lineage(pg.order_programs(clusters))
+    enrichment = cut_lineage(en.enrich(programs, c.gene_sets, d.universe(c)))
+    ordered = cut_lineage(en.order_terms(en.dedup_terms(en.significant_terms(enrichment))))
+    terms = en.gene_terms(ordered)
+    return {
+        "programs": programs,
+        "enrichment": enrichment,
+        "terms": ordered,
+        "top_terms": en.top_terms(en.dedup_terms(en.significant_terms(enrichment))),
+        "annotated_curves": en.annotate_curves(programs, kept_curves, terms),
+        "segments": co.stage_segments(d.stages(c)),
+    }
+
+
+def report_tables_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stage four on stage three's outputs (variable-gene panel); returns the ordered programs."""
+    c = Cohort(spark, root)
+    out = out or output_dir(spark, "report_tables", root)
+    smooth = align_and_smooth(c, smoothing_panel(c, "hvg"))
+    tables = report(c, smooth["curves"], smooth["scores"])
+    for name, df in tables.items():
+        publish(df, f"{out}/{name}")
+    return read_published(spark, f"{out}/programs", tables["programs"])
+
+
+# ---------------------------------------------------------------------------------------------
+# The whole run
+# ---------------------------------------------------------------------------------------------
+
+
+def run_all(spark: SparkSession, root: str, gene_source: str = "hvg", out: str | None = None,
+            n_top: int = 300) -> DataFrame:
+    """All four stages for every manifest trajectory in one job.
+
+    Stage two runs only when the panel comes from its hits (``gene_source='de'``), as in the
+    workflow it replaces. Every table is published below ``out`` partitioned by trajectory; the
+    result lists each published table's row count per trajectory.
+    """
+    c = Cohort(spark, root)
+    out = out or output_dir(spark, "run_all_trajectories", root)
+    published = {}
+    stage1 = prepare(c, n_top=n_top)
+    for name in ("scored", "pseudobulk", "hvg"):
+        publish(stage1[name], f"{out}/prepare/{name}")
+        published[f"prepare/{name}"] = (f"{out}/prepare/{name}", stage1[name])
+    smooth = align_and_smooth(c, smoothing_panel(c, gene_source, n_top=n_top))
+    for name in ("aligned", "template", "curves", "summary", "scores"):
+        publish(smooth[name], f"{out}/smooth/{name}")
+        published[f"smooth/{name}"] = (f"{out}/smooth/{name}", smooth[name])
+    tables = report(c, read_published(spark, f"{out}/smooth/curves", smooth["curves"]),
+                    read_published(spark, f"{out}/smooth/scores", smooth["scores"]))
+    for name, df in tables.items():
+        publish(df, f"{out}/report/{name}")
+        published[f"report/{name}"] = (f"{out}/report/{name}", df)
+    counts = [read_published(spark, path, like).groupBy("trajectory").count().select(
+        "trajectory", F.lit(name).alias("table"), F.col("count").alias("rows"))
+        for name, (path, like) in published.items()]
+    result = counts[0]
+    for df in counts[1:]:
+        result = result.unionByName(df)
+    return result
