@@ -62,7 +62,8 @@ def scored(c: Cohort) -> DataFrame:
 def tentries(c: Cohort) -> DataFrame:
     """Distinct usable-gene entries of trajectory cells, with trajectory and stage."""
     from pseudotrail.operators.variable_genes import trajectory_entries
-    return c.memo("tentries", lambda: trajectory_entries(co.cell_entries(c.umi_counts, usable(c)), tcells(c)))
+    from pseudotrail.session import keep
+    return c.memo("tentries", lambda: keep(trajectory_entries(co.cell_entries(c.umi_counts, usable(c)), tcells(c))))
 
 
 def usable_entries(c: Cohort) -> DataFrame:
