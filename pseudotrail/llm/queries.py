@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pseudotrail.llm import quality_rules
+from pseudotrail.llm import quality_rules, repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +23,9 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", *(F.col(f"quality.measures.{name}") for name in names), "quality.base_failed", "quality.kept",
         *(F.col(f"quality.measures.{rule.measure}") for rule in quality_rules.STYLE_RULES))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 35 words or more that occur elsewhere, as counts and a digest."""
+    cleaned = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
