@@ -7,7 +7,10 @@ only when that is unset do they fall back to the session's warehouse folder.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +45,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, so that jobs run from any folder and on any node."""
+    package = Path(__file__).resolve().parent
+    if not any(path.endswith(f"{package.name}.zip") for path in spark.sparkContext.listFiles):
+        archive = Path(tempfile.mkdtemp()) / package.name
+        spark.sparkContext.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
