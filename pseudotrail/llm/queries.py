@@ -6,10 +6,13 @@ n_chars), ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pseudotrail.llm import quality_rules, repeated_passages
+from pseudotrail.llm import importance, licence_rules, quality_rules, repeated_passages, token_store, toxicity
+from pseudotrail.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +32,33 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages of 35 words or more that occur elsewhere, as counts and a digest."""
     cleaned = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence sentences and licences of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return licence_rules.scan(docs).select("doc_id", "licence_scan.sentences", "licence_scan.licences")
+
+
+def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents and describe each document as read back from the files."""
+    path = work_dir(spark, "token_store")
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    token_store.write_tokens(_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    return token_store.read_tokens(spark, path).mapInArrow(
+        token_store.digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def resample_by_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight every document by its likeness to documents labelled good, and draw 85% of all."""
+    good = (_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
+            .orderBy(F.xxhash64("id")).limit(20_000))
+    return importance.resample(_table(spark, folder, "documents"), good)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that a quarter of the labels is kept from."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
