@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pseudotrail.llm import importance, licence_rules, quality_rules, repeated_passages, token_store, toxicity
+from pseudotrail.llm import importance, licence_rules, ngram_join, quality_rules, repeated_passages, token_store, toxicity
 from pseudotrail.session import work_dir
 
 
@@ -62,3 +62,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def join_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies, and number of similar texts, of every document."""
+    return ngram_join.similar_texts(_table(spark, folder, "documents"))
