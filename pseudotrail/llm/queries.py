@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pseudotrail.llm import importance, licence_rules, ngram_join, quality_rules, repeated_passages, token_store, toxicity
+from pseudotrail.llm import (
+    decontamination,
+    importance,
+    licence_rules,
+    ngram_join,
+    pieces,
+    quality_rules,
+    repeated_passages,
+    surrogates,
+    token_store,
+    toxicity,
+)
 from pseudotrail.session import work_dir
 
 
@@ -67,3 +78,23 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies, and number of similar texts, of every document."""
     return ngram_join.similar_texts(_table(spark, folder, "documents"))
+
+
+def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that every document holds."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def replace_personal_data(spark: SparkSession, folder: str, key: str = "surrogates of the corpus") -> DataFrame:
+    """Every document with personal data and secrets replaced, and the surrogates put in."""
+    docs = surrogates.anonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
+    return docs.select("doc_id", "text", F.col("entities.kind").alias("kinds"),
+                       F.col("entities.surrogate").alias("surrogates"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and the text that decoding them gives."""
+    model = pieces.Pieces.read(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents")
+    coded = pieces.decode(pieces.encode(docs, model), model)
+    return coded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "decoded")
