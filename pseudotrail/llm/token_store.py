@@ -31,22 +31,66 @@ FILE_OPTIONS = {
 }
 
 #: Words whose ids a task remembers at a time.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+
+
+class _Letters(dict):
+    """The tokenizer's spelling of each letter."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelling = self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+        return spelling
 
 
 class _WordIds(dict):
-    """Ids of white-space separated words, encoded by the tokenizer when first met."""
+    """Ids of white-space separated words, encoded by the tokenizer when first met.
+
+    Most words are plain letters with a comma or full stop at most. Where the tokenizer takes such a word
+    apart as expected, its model is asked directly, once for all spellings of the same letters.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.parts: dict[str, list[int]] = {}
+        self.direct = False
+        if self.tokenizer.pre_tokenizer is not None:
+            self.letters = _Letters(self.tokenizer)
+            self.direct = all(self._plain(word) == self._whole(word) for word in ("Word", "été,", "Größe.", "ñ", "a."))
+
+    def _whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _part(self, part: str) -> list[int]:
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = self.parts[part] = [token.id for token in self.tokenizer.model.tokenize(part)]
+        return ids
+
+    def _plain(self, word: str) -> list[int] | None:
+        letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+        # Letters below U+0130 have one lower-case form and no other composition.
+        if not letters.isalpha() or max(letters) >= "\u0130":
+            return None
+        ids = self._part(letters.lower().translate(self.letters))
+        return ids + self._part(mark) if mark else ids
 
     def __missing__(self, word: bytes) -> list[int]:
-        ids = self[word] = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        text = word.decode()
+        ids = self._plain(text) if self.direct else None
+        self[word] = ids = self._whole(text) if ids is None else ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.parts.clear()
+
 
 def _encode(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +105,7 @@ def _encode(tokenizer_json: str, end_id: int):
                     ids.append(np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end_id,)), np.int32))
                     sizes.append(len(ids[-1]))
                     if len(known) > REMEMBERED_WORDS:
-                        known.clear()
+                        known.forget()
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), np.concatenate(ids))
                 yield pa.record_batch([piece["doc_id"], pa.array(np.full(len(piece), part, np.int32)),
