@@ -14,8 +14,8 @@ ignored.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,10 @@ FILE_OPTIONS = {
 REMEMBERED_WORDS = 500_000
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class _Letters(dict):
     """The tokenizer's spelling of each letter."""
 
@@ -47,7 +51,7 @@ class _Letters(dict):
 
 
 class _WordIds(dict):
-    """Ids of white-space separated words, encoded by the tokenizer when first met.
+    """Ids of white-space separated words, as 32-bit integers in bytes, encoded when first met.
 
     Most words are plain letters with a comma or full stop at most. Where the tokenizer takes such a word
     apart as expected, its model is asked directly, once for all spellings of the same letters.
@@ -58,30 +62,32 @@ class _WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
         self.direct = False
         if self.tokenizer.pre_tokenizer is not None:
             self.letters = _Letters(self.tokenizer)
+            self.ascii = all(self.letters[ord(x)] == x for x in "abcdefghijklmnopqrstuvwxyz")
             self.direct = all(self._plain(word) == self._whole(word) for word in ("Word", "été,", "Größe.", "ñ", "a."))
 
-    def _whole(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+    def _whole(self, word: str) -> bytes:
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = [token.id for token in self.tokenizer.model.tokenize(part)]
+            ids = self.parts[part] = _packed([token.id for token in self.tokenizer.model.tokenize(part)])
         return ids
 
-    def _plain(self, word: str) -> list[int] | None:
+    def _plain(self, word: str) -> bytes | None:
         letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
         # Letters below U+0130 have one lower-case form and no other composition.
-        if not letters.isalpha() or max(letters) >= "\u0130":
+        if not letters.isalpha() or not letters.isascii() and max(letters) >= "\u0130":
             return None
-        ids = self._part(letters.lower().translate(self.letters))
+        letters = letters.lower()
+        ids = self._part(letters if self.ascii and letters.isascii() else letters.translate(self.letters))
         return ids + self._part(mark) if mark else ids
 
-    def __missing__(self, word: bytes) -> list[int]:
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         ids = self._plain(text) if self.direct else None
         self[word] = ids = self._whole(text) if ids is None else ids
@@ -94,7 +100,7 @@ class _WordIds(dict):
 
 def _encode(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, offset, part = _WordIds(tokenizer_json), 0, TaskContext.get().partitionId()
+        known, end, offset, part = _WordIds(tokenizer_json), _packed([end_id]), 0, TaskContext.get().partitionId()
         for batch in batches:
             for low in range(0, len(batch), 256):
                 piece = batch.slice(low, 256)
@@ -102,14 +108,15 @@ def _encode(tokenizer_json: str, end_id: int):
                 for text in piece["text"]:
                     # bytes.split() breaks at ASCII white space only, which no token of this kind spans.
                     words = (text.as_buffer().to_pybytes() if text.is_valid else b"").split()
-                    ids.append(np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end_id,)), np.int32))
+                    ids.append(np.frombuffer(b"".join([*map(known.__getitem__, words), end]), np.int32))
                     sizes.append(len(ids[-1]))
                     if len(known) > REMEMBERED_WORDS:
                         known.forget()
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), np.concatenate(ids))
                 yield pa.record_batch([piece["doc_id"], pa.array(np.full(len(piece), part, np.int32)),
-                                       pa.array(offset + ends - sizes), tokens], ["doc_id", "part", "offset", "tokens"])
+                                       pa.array(offset + ends - sizes), pa.array(sizes, pa.int32()), tokens],
+                                      ["doc_id", "part", "offset", "length", "tokens"])
                 offset += int(ends[-1])
 
     return run
@@ -126,7 +133,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     kind = docs.schema[id].dataType.simpleString()
     ordered = (docs.select(docs[id].alias("doc_id"), docs[text].alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    (ordered.mapInArrow(_encode(tokenizer_json, end_id), f"doc_id {kind}, part int, offset long, tokens array<int>")
+    (ordered.mapInArrow(_encode(tokenizer_json, end_id), f"doc_id {kind}, part int, offset long, length int, tokens array<int>")
      .write.options(**FILE_OPTIONS).parquet(path))
 
 
@@ -134,7 +141,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The store's documents: doc_id, ``start`` (ids of all documents before it) and tokens."""
     stored = spark.read.parquet(path)
     # One row for each file: small enough for one task, and for a broadcast.
-    lengths = stored.groupBy("part").agg(F.max(F.col("offset") + F.size("tokens")).alias("length"))
+    lengths = stored.groupBy("part").agg(F.max(F.col("offset") + F.col("length")).alias("length"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = lengths.select("part", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("base"))
     return stored.join(F.broadcast(files), "part").select(
