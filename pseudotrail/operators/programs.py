@@ -168,8 +168,9 @@ def shape_clusters(curves: DataFrame, k: int = 3, max_iter: int = 10, max_shift:
     pts = F.array_sort(F.collect_list(F.struct("cluster", "curve")))
     centroids = cut_lineage(
         seeds.groupBy("trajectory").agg(pts.alias("_c"))
-        .where(F.size("_c") == k)
-        .select("trajectory", F.flatten(F.col("_c.curve")).alias("centroids")))
+        # A trajectory of fewer than k genes has empty clusters, whose centroids are flat.
+        .select("trajectory", F.concat(F.flatten(F.col("_c.curve")), F.array_repeat(
+            F.lit(0.0), (k - F.size("_c")) * length)).alias("centroids")))
     schema = ("trajectory string, gene string, cluster int, distance double, members long, "
               "scatter array<double>, total array<double>")
     previous, assigned = None, None
