@@ -19,21 +19,78 @@ from __future__ import annotations
 import heapq
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Tasks that share the lattice of the frequent words; the number keeps Spark from joining them into one.
 LATTICE_TASKS = 48
 
-#: Longest word whose edges Spark folds; longer ones are rare.
+#: Longest word whose edges Spark folds, or that tasks fold together with others; longer ones are rare.
 LONGEST_WORD = 30
 
+#: Bytes of text that a task encodes at a time; only a longer single text makes a larger slice.
+SLICE_BYTES = 1 << 20
+
+
+class MergeTable:
+    """Pairs of neighbours that form a piece, as arrays, for merging many words at once."""
+
+    def __init__(self, ids: dict[str, int], scores: dict[str, float]):
+        self.none = max(ids.values(), default=-1) + 1
+        pairs = {ids[piece[:at]] * (self.none + 1) + ids[piece[at:]]: merged for piece, merged in ids.items()
+                 for at in range(1, len(piece)) if piece[:at] in ids and piece[at:] in ids}
+        self.pairs = np.array([-1, *sorted(pairs)])
+        self.merged = np.array([self.none, *(pairs[pair] for pair in self.pairs[1:].tolist())], np.int32)
+        self.rank = np.full(self.none + 1, -1, np.int32)
+        self.rank[[*ids.values()]] = np.unique([scores[piece] for piece in ids], return_inverse=True)[1]
+        self.characters = np.full(0x110000, self.none, np.int32)
+        for piece, n in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = n
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Id of the piece that each pair forms, or ``none``."""
+        pairs = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pairs, "right") - 1
+        return np.where(self.pairs[at] == pairs, self.merged[at], self.none)
+
+    def fold(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the end of each word; every character must have a piece.
+
+        Each round merges the best pair of every word. A row of the arrays is a word; ``after`` and
+        ``before`` link a part to its neighbours, and the last column stands for a missing neighbour.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(lengths.max()) + 1
+        ids = np.full((len(words), width), self.none, np.int32)
+        ids[np.arange(width) < lengths[:, None]] = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        after = np.tile(np.minimum(np.arange(1, width + 1), width - 1), (len(words), 1))
+        before = np.tile(np.arange(-1, width - 1) % width, (len(words), 1))
+        ranks = np.full(ids.shape, -1, np.int32)
+        ranks[:, :-1] = self.rank[self.join(ids[:, :-1], ids[:, 1:])]
+        rows = np.arange(len(words))
+        while len(rows):
+            at = ranks[rows].argmax(1)
+            open_ = ranks[rows, at] >= 0
+            rows, at = rows[open_], at[open_]
+            gone = after[rows, at]
+            following, previous = after[rows, gone], before[rows, at]
+            ids[rows, at] = self.join(ids[rows, at], ids[rows, gone])
+            ids[rows, gone], ranks[rows, gone] = self.none, -1
+            after[rows, at], before[rows, following] = following, at
+            ranks[rows, at] = self.rank[self.join(ids[rows, at], ids[rows, following])]
+            ranks[rows, previous] = self.rank[self.join(ids[rows, previous], ids[rows, at])]
+        left = ids != self.none
+        return ids[left], left.sum(1).cumsum()
+
 
 @dataclass
 class Pieces:
@@ -71,6 +128,27 @@ class Pieces:
             return [n for part in parts for n in (
                 (self.ids[part],) if part in self.ids else (self.bytes[byte] for byte in part.encode()))]
 
+    @cached_property
+    def merge_table(self) -> MergeTable:
+        return MergeTable(self.ids, self.scores)
+
+    def fold_all(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each word with its ids; words of a byte-pair model are folded together where that is possible."""
+        plain = []
+        for word in words:
+            if self.merges and len(word) <= LONGEST_WORD and self._characters.issuperset(word):
+                plain.append(word)
+            else:
+                yield word, self.fold(word)
+        for some in batched(sorted(plain, key=len), 20_000):
+            ids, ends = self.merge_table.fold(some)
+            ids, ends = ids.tolist(), ends.tolist()
+            yield from zip(some, (ids[start:end] for start, end in zip([0, *ends], ends)))
+
+    @cached_property
+    def _characters(self) -> frozenset[str]:
+        return frozenset(piece for piece in self.ids if len(piece) == 1)
+
     def _merged(self, word: str) -> list[str]:
         get, parts, never = self.scores.get, list(word), -float("inf")
         if len(parts) <= 64:
@@ -205,20 +283,19 @@ def encode(docs: DataFrame, pieces: Pieces, id: str = "doc_id", text: str = "tex
         frequent, pieces = shared.value
         pattern = pieces.word_pattern
 
-        class Ids(dict):
-            def __missing__(self, word: str) -> list[int]:
-                ids = self[word] = pieces.fold(word)
-                return ids
-
-        ids = Ids(frequent)
+        ids = dict(frequent)
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
-                found = [None if text is None else np.fromiter(
-                    chain.from_iterable(map(ids.__getitem__, _words(text, pattern))), np.int32) for text in part["text"].to_pylist()]
-                yield pa.record_batch([part["id"], pa.array(found, pa.list_(pa.int32()))], ["id", "ids"])
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            places = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(batch)]
+            for low, high in zip(places, places[1:]):
+                part = batch.slice(low, high - low)
+                words = [None if text is None else _words(text, pattern) for text in part["text"].to_pylist()]
                 if len(ids) > len(frequent) + 200_000:
-                    ids = Ids(frequent)
+                    ids = dict(frequent)
+                ids.update(pieces.fold_all(set(chain.from_iterable(filter(None, words))).difference(ids)))
+                found = [None if text is None else np.fromiter(chain.from_iterable(map(ids.__getitem__, text)), np.int32)
+                         for text in words]
+                yield pa.record_batch([part["id"], pa.array(found, pa.list_(pa.int32()))], ["id", "ids"])
 
     kind = docs.schema[id].dataType.simpleString()
     return texts.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id)

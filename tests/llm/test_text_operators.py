@@ -9,6 +9,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -149,6 +150,14 @@ def test_token_store_reads_back_whole_encodings(spark, tmp_path):
         start += len(ids)
 
 
+def test_words_merged_together_equal_words_merged_alone():
+    scores = {piece: -float(k) for k, piece in enumerate(["a", "b", "ab", "aa", "ba", "aba", "abab", "bb"])}
+    model = pieces.Pieces({piece: k for k, piece in enumerate(scores)}, scores, list(range(100, 356)))
+    words = ["".join(word) for n in range(1, 9) for word in product("ab", repeat=n)] + ["abc", "ab" * 40]
+    assert dict(model.fold_all(words)) == {word: model.fold(word) for word in words}
+    assert dict(model.fold_all([])) == {}
+
+
 def test_pieces_equal_the_library_and_decode_exactly(spark):
     from sentencepiece import SentencePieceProcessor
 
