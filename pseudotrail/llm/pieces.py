@@ -37,7 +37,7 @@ LATTICE_TASKS = 48
 LONGEST_WORD = 30
 
 #: Bytes of text that a task encodes at a time; only a longer single text makes a larger slice.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 class MergeTable:
@@ -132,17 +132,17 @@ class Pieces:
     def merge_table(self) -> MergeTable:
         return MergeTable(self.ids, self.scores)
 
-    def fold_all(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Each word with its ids; words of a byte-pair model are folded together where that is possible."""
+    def fold_all(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids, packed as 32-bit integers; words of a byte-pair model are folded together if possible."""
         plain = []
         for word in words:
             if self.merges and len(word) <= LONGEST_WORD and self._characters.issuperset(word):
                 plain.append(word)
             else:
-                yield word, self.fold(word)
-        for some in batched(sorted(plain, key=len), 20_000):
+                yield word, np.array(self.fold(word), np.int32).tobytes()
+        for some in batched(sorted(plain, key=len), 10_000):
             ids, ends = self.merge_table.fold(some)
-            ids, ends = ids.tolist(), ends.tolist()
+            ids, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
             yield from zip(some, (ids[start:end] for start, end in zip([0, *ends], ends)))
 
     @cached_property
@@ -275,7 +275,7 @@ def encode(docs: DataFrame, pieces: Pieces, id: str = "doc_id", text: str = "tex
            dictionary: int = 20_000) -> DataFrame:
     """Each row's id and ``ids``, the piece ids of its whole text."""
     texts = docs.select(docs[id].alias("id"), docs[text].alias("text"))
-    known = {row[0]: row[1] for row in fold_words(frequent_words(texts, dictionary), pieces).collect()
+    known = {row[0]: np.array(row[1], np.int32).tobytes() for row in fold_words(frequent_words(texts, dictionary), pieces).collect()
              if None not in row[1]}
     shared = docs.sparkSession.sparkContext.broadcast((known, pieces))
 
@@ -290,10 +290,10 @@ def encode(docs: DataFrame, pieces: Pieces, id: str = "doc_id", text: str = "tex
             for low, high in zip(places, places[1:]):
                 part = batch.slice(low, high - low)
                 words = [None if text is None else _words(text, pattern) for text in part["text"].to_pylist()]
-                if len(ids) > len(frequent) + 200_000:
+                if len(ids) > len(frequent) + 100_000:
                     ids = dict(frequent)
                 ids.update(pieces.fold_all(set(chain.from_iterable(filter(None, words))).difference(ids)))
-                found = [None if text is None else np.fromiter(chain.from_iterable(map(ids.__getitem__, text)), np.int32)
+                found = [None if text is None else np.frombuffer(b"".join(map(ids.__getitem__, text)), np.int32)
                          for text in words]
                 yield pa.record_batch([part["id"], pa.array(found, pa.list_(pa.int32()))], ["id", "ids"])
 

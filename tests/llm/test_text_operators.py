@@ -154,7 +154,8 @@ def test_words_merged_together_equal_words_merged_alone():
     scores = {piece: -float(k) for k, piece in enumerate(["a", "b", "ab", "aa", "ba", "aba", "abab", "bb"])}
     model = pieces.Pieces({piece: k for k, piece in enumerate(scores)}, scores, list(range(100, 356)))
     words = ["".join(word) for n in range(1, 9) for word in product("ab", repeat=n)] + ["abc", "ab" * 40]
-    assert dict(model.fold_all(words)) == {word: model.fold(word) for word in words}
+    folded = {word: np.frombuffer(ids, np.int32).tolist() for word, ids in model.fold_all(words)}
+    assert folded == {word: model.fold(word) for word in words}
     assert dict(model.fold_all([])) == {}
 
 
