@@ -212,42 +212,53 @@ def block_sums(data: DataFrame, n_coef: int, rho) -> DataFrame:
     return blocks.groupBy("trajectory", "gene").agg(*gene_aggs)
 
 
+def solve_equations(m: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Solve many small systems of normal equations in place; returns which coefficients can be estimated.
+
+    ``m`` holds X'VX bordered by X'Vy and y'Vy for each gene. Eliminating one coefficient after the other
+    turns it into the inverse, the estimates (last column) and the residual sum of squares (corner). A
+    column that earlier ones determine, or that is all zero, is left out.
+    """
+    before = np.einsum("gii->gi", m).copy()
+    estimable = np.zeros_like(used)
+    for k in range(used.shape[1]):
+        ok = used[:, k] & (before[:, k] > 1e-12) & (m[:, k, k] > 1e-9 * before[:, k])
+        estimable[:, k] = ok
+        part = m[ok]
+        pivot, column = part[:, k, k, None], part[:, :, k]
+        row = part[:, k] / pivot
+        solved = part - column[:, :, None] * row[:, None, :]
+        solved[:, :, k] = -column / pivot
+        solved[:, k] = row
+        solved[:, k, k] = 1 / pivot[:, 0]
+        m[ok] = solved
+    return estimable
+
+
 def _solve_batch(n_coef: int):
-    names = coefficient_names(n_coef)
+    names = np.array(coefficient_names(n_coef), dtype=object)
 
     def run(batches):
         for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                a = np.zeros((n_coef, n_coef))
-                for i in range(n_coef):
-                    for j in range(i, n_coef):
-                        a[i, j] = a[j, i] = rec[f"xvx{i}_{j}"]
-                b = np.array([rec[f"xvy{i}"] for i in range(n_coef)])
-                est = np.abs(np.diag(a)) > 1e-12
-                est[rec["n_coef"]:] = False
-                k = int(est.sum())
-                beta = np.full(n_coef, np.nan)
-                su = np.full(n_coef, np.nan)
-                df = int(rec["n"]) - k
-                sigma = np.nan
-                if k > 0:
-                    sub = a[np.ix_(est, est)]
-                    try:
-                        inv = np.linalg.inv(sub)
-                        beta[est] = inv @ b[est]
-                        su[est] = np.sqrt(np.maximum(np.diag(inv), 0))
-                        rss = rec["yvy"] - float(beta[est] @ b[est])
-                        if df > 0:
-                            sigma = math.sqrt(max(rss, 0.0) / df)
-                    except np.linalg.LinAlgError:
-                        pass
-                for i in range(rec["n_coef"]):
-                    rows.append((rec["trajectory"], rec["gene"], names[i],
-                                 None if np.isnan(beta[i]) else float(beta[i]),
-                                 None if np.isnan(su[i]) else float(su[i]), df,
-                                 None if np.isnan(sigma) else sigma))
-            yield pd.DataFrame(rows, columns=["trajectory", "gene", "coef", "beta", "stdev_unscaled", "df", "sigma"])
+            m = np.zeros((len(pdf), n_coef + 1, n_coef + 1))
+            m[:, -1, -1] = pdf["yvy"]
+            for i in range(n_coef):
+                m[:, i, -1] = m[:, -1, i] = pdf[f"xvy{i}"]
+                for j in range(i, n_coef):
+                    m[:, i, j] = m[:, j, i] = pdf[f"xvx{i}_{j}"]
+            used = np.arange(n_coef) < pdf["n_coef"].to_numpy()[:, None]
+            estimable = solve_equations(m, used)
+            df = pdf["n"].to_numpy() - estimable.sum(axis=1)
+            fitted = estimable.any(axis=1) & (df > 0)
+            sigma = np.where(fitted, np.sqrt(np.maximum(m[:, -1, -1], 0) / np.maximum(df, 1)), np.nan)
+            variances = np.einsum("gii->gi", m)[:, :n_coef]
+            gene, coef = np.nonzero(used)
+            kept = estimable[gene, coef]
+            yield pd.DataFrame({
+                "trajectory": pdf["trajectory"].to_numpy()[gene], "gene": pdf["gene"].to_numpy()[gene], "coef": names[coef],
+                "beta": np.where(kept, m[gene, coef, -1], np.nan),
+                "stdev_unscaled": np.where(kept, np.sqrt(np.maximum(variances[gene, coef], 0)), np.nan),
+                "df": df[gene].astype(np.int32), "sigma": sigma[gene]})
     return run
 
 
@@ -386,21 +397,25 @@ def block_correlation(weighted: DataFrame, stages: DataFrame, trim: float = 0.15
 
 
 def _prior(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Prior degrees of freedom, and a prior variance for each gene from a cubic trend on expression."""
     from pseudotrail.functions.stats import digamma, trigamma, trigamma_inverse
-    out = []
-    for rec in pdf.itertuples(index=False):
-        d = float(rec.d)
-        half = np.array([d / 2])
-        e_mean = rec.mean_log_s2 - float(digamma(half)[0]) + math.log(d / 2)
-        target = (rec.var_log_s2 if rec.var_log_s2 == rec.var_log_s2 else 0.0) - float(trigamma(half)[0])
-        if target > 0:
-            d0 = 2 * trigamma_inverse(target)
-            s0 = math.exp(e_mean + float(digamma(np.array([d0 / 2]))[0]) - math.log(d0 / 2))
-        else:
-            d0 = math.inf
-            s0 = math.exp(e_mean)
-        out.append((rec.trajectory, d0, s0))
-    return pd.DataFrame(out, columns=["trajectory", "d0", "s0_sq"])
+    good = ((pdf["sigma"] > 0) & (pdf["d"] > 0)).to_numpy()
+    d0 = s0 = np.nan
+    if good.any():
+        half = pdf["d"].to_numpy(dtype=float)[good] / 2
+        log_s2 = 2 * np.log(pdf["sigma"].to_numpy(dtype=float)[good]) - digamma(half) + np.log(half)
+        x = pdf["amean"].astype(float)
+        x = ((x - x.mean()) / (x.std() or 1.0)).fillna(0.0).to_numpy()
+        n = int(good.sum())
+        basis = np.vander(x, 1 + (n >= 3) + (n >= 6) + (n >= 30))
+        coef, _, rank, _ = np.linalg.lstsq(basis[good], log_s2, rcond=None)
+        residual = log_s2 - basis[good] @ coef
+        spread = (residual @ residual / (n - rank) if n > rank else 0.0) - trigamma(half).mean()
+        d0, s0 = math.inf, np.exp(basis @ coef)
+        if spread > 0:
+            d0 = 2 * trigamma_inverse(spread)
+            s0 = s0 * math.exp(float(digamma(np.array([d0 / 2]))[0]) - math.log(d0 / 2))
+    return pdf[["trajectory", "gene"]].assign(d0=d0, s0_sq=s0, sum_d=float(pdf["d"][good].sum()))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -413,22 +428,19 @@ def moderated_t(fit: DataFrame, amean: DataFrame, proportion: float = 0.01) -> D
     """Empirical Bayes moderated t-statistics (Smyth 2004) per gene and coefficient.
 
     The prior (d0, s0^2) is estimated per trajectory from the residual variances by matching the
-    moments of log s^2 (no trend on expression, no robust mode). s~^2 = (d0 s0^2 + d s^2)/(d0 + d),
-    t = beta / (u s~), two-sided p on min(d + d0, sum of d) degrees of freedom. The log-odds use
-    ``proportion`` of genes differing and a prior coefficient variance estimated from the genes with
-    the largest |t|.
+    moments of log s^2 around a cubic trend on average expression, so s0^2 differs by gene; all genes
+    weigh the same (no robust mode). One task fits a trajectory: it gets one short row for each gene of
+    the genome. s~^2 = (d0 s0^2 + d s^2)/(d0 + d), t = beta / (u s~), two-sided p on
+    min(d + d0, sum of d) degrees of freedom. The log-odds use ``proportion`` of genes differing and a
+    prior coefficient variance estimated from the genes with the largest |t|.
     Columns: trajectory, gene, coef, log_fc, ave_expr, t, p_value, log_odds, df_total.
     """
     genes = (fit.groupBy("trajectory", "gene")
              .agg(F.first("sigma", ignorenulls=True).alias("sigma"), F.first("df").alias("d"))
-             .where(F.col("sigma").isNotNull() & (F.col("sigma") > 0) & (F.col("d") > 0)))
-    stats = genes.groupBy("trajectory").agg(
-        F.avg(F.log(F.col("sigma") * F.col("sigma"))).alias("mean_log_s2"),
-        F.var_samp(F.log(F.col("sigma") * F.col("sigma"))).alias("var_log_s2"),
-        F.first("d").alias("d"), F.sum("d").alias("sum_d"))
-    prior = stats.groupBy("trajectory").applyInPandas(_prior, "trajectory string, d0 double, s0_sq double")
-    prior = cut_lineage(prior.join(stats.select("trajectory", "sum_d"), "trajectory"))
-    j = (fit.where(F.col("beta").isNotNull()).join(F.broadcast(prior), "trajectory")
+             .join(amean, ["trajectory", "gene"], "left"))
+    prior = cut_lineage(genes.groupBy("trajectory").applyInPandas(
+        _prior, "trajectory string, gene string, d0 double, s0_sq double, sum_d double"))
+    j = (fit.where(F.col("beta").isNotNull()).join(prior, ["trajectory", "gene"])
          .join(amean, ["trajectory", "gene"], "left"))
     s2 = F.col("sigma") * F.col("sigma")
     finite = ~F.isnan("d0") & (F.col("d0") < F.lit(float("inf")))
@@ -479,7 +491,7 @@ def differential_expression(cpm: DataFrame, factors: DataFrame, stages: DataFram
     data = weights.select("trajectory", "gene", "subject", "stage_idx", "y", "count", F.col("weight").alias("w"))
     fit = cut_lineage(linear_fit(data.join(F.broadcast(cut_lineage(rho)), "trajectory"), stages, rho="rho"))
     amean = data.groupBy("trajectory", "gene").agg(F.avg("y").alias("amean"))
-    moderated = moderated_t(fit, amean)
+    moderated = cut_lineage(moderated_t(fit, amean))
     table = top_table(moderated)
-    return {"weights": weights, "correlation": corr2, "fit": fit, "table": table,
+    return {"weights": weights, "correlation": corr2, "fit": fit, "moderated": moderated, "table": table,
             "hits": table.where("hit")}

@@ -150,3 +150,20 @@ def tmm(c: Cohort) -> DataFrame:
 def logcpm(c: Cohort) -> DataFrame:
     from pseudotrail.operators import diffexpr as de
     return c.memo("logcpm", lambda: cut_lineage(de.log_cpm(bulk(c), expression_filter(c), tmm(c))))
+
+
+def variable_genes(c: Cohort, n_top: int = 5000) -> DataFrame:
+    """Stage one's variable genes: selected ones that vary in more subjects than the median selected gene."""
+    from pseudotrail.operators import variable_genes as vg
+    return c.memo(f"variable_genes:{n_top}", lambda: cut_lineage(
+        vg.recurrent_genes(vg.highly_variable_genes(tentries(c), tcells(c), n_top=n_top))))
+
+
+def expression_tests(c: Cohort) -> dict[str, DataFrame]:
+    """Stage two's tables: weights, correlation, fit, moderated statistics, the full table and its hits."""
+    from pseudotrail.operators import diffexpr as de
+    if "expression_tests" not in c._memo:
+        tables = de.differential_expression(logcpm(c), tmm(c), stages(c))
+        table = cut_lineage(tables["table"])
+        c._memo["expression_tests"] = tables | {"table": table, "hits": table.where("hit")}
+    return c._memo["expression_tests"]

@@ -478,29 +478,14 @@ def block_correlation(spark: SparkSession, root: str) -> DataFrame:
     return dx.block_correlation(_weights(c), d.stages(c))
 
 
-def _de(c: Cohort) -> dict:
-    key = "de"
-    if key not in c._memo:
-        out = dx.differential_expression(d.logcpm(c), d.tmm(c), d.stages(c))
-        out["table"] = cut_lineage(out["table"])
-        c._memo[key] = out
-    return c._memo[key]
-
-
 def moderated_t(spark: SparkSession, root: str) -> DataFrame:
     """Moderated t, p-value and log-odds per gene and coefficient of the weighted blocked fit."""
-    c = Cohort(spark, root)
-    weights = _weights(c)
-    rho = dx.block_correlation(weights, d.stages(c)).select("trajectory", F.col("consensus").alias("rho")).distinct()
-    data = weights.select("trajectory", "gene", "subject", "stage_idx", "y", F.col("weight").alias("w"))
-    fit = dx.linear_fit(data.join(F.broadcast(rho), "trajectory"), d.stages(c), rho="rho")
-    amean = data.groupBy("trajectory", "gene").agg(F.avg("y").alias("amean"))
-    return dx.moderated_t(fit, amean)
+    return d.expression_tests(Cohort(spark, root))["moderated"]
 
 
 def top_table(spark: SparkSession, root: str) -> DataFrame:
     """Differential-expression table per gene and stage coefficient, with the hit flag."""
-    return _de(Cohort(spark, root))["table"]
+    return d.expression_tests(Cohort(spark, root))["table"]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -515,7 +500,7 @@ def differential_expression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def align_and_smooth(spark: SparkSession, root: str) -> DataFrame:
-    """Stage three on the variable-gene panel: publish alignment, curves, summaries and scores."""
+    """Stage three on all measured genes: publish alignment, curves, summaries and scores."""
     from pseudotrail.plans.stages import align_and_smooth_job
     return align_and_smooth_job(spark, root)
 

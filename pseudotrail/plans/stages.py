@@ -1,36 +1,46 @@
 """The four pipeline stages and the whole run, for every trajectory of the manifest at once.
 
 Each stage is a function of DataFrames and parameters; the ``*_job`` wrappers read a cohort folder
-and publish their tables below a folder given by the caller (partitioned by trajectory, so a
-rerun replaces a trajectory's files instead of appending to them).
+and publish their tables below a folder given by the caller. Each run publishes a new version of a
+table and readers take the latest complete one, so a rerun also replaces what it leaves empty.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pseudotrail.operators import cohort as co
-from pseudotrail.operators import variable_genes as vg
 from pseudotrail.plans import derived as d
 from pseudotrail.session import work_dir
 from pseudotrail.sources.tables import Cohort
 
+VERSIONS = "version string, published_at long"
+
 
 def publish(df: DataFrame, path: str, partition: str = "trajectory") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition``; a rerun replaces only its partitions."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    """Write ``df`` as a new version of the table at ``path``, partitioned by ``partition``.
+
+    The version is listed once its files are complete. Earlier versions stay, so running readers can
+    finish; the owner of the folder decides when to delete them.
+    """
+    version = uuid.uuid4().hex
+    df.write.partitionBy(partition).parquet(f"{path}/{version}")
+    (df.sparkSession.createDataFrame([(version, time.time_ns())], VERSIONS).coalesce(1)
+     .write.mode("append").parquet(f"{path}/versions"))
 
 
 def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a table written by :func:`publish` with ``like``'s schema and column order.
+    """Read the latest version written by :func:`publish` with ``like``'s schema and column order.
 
     The schema is given explicitly, so an empty table (no data files) reads back as empty.
     """
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    latest = spark.read.schema(VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("published_at")).first()
+    return spark.read.schema(like.schema).parquet(f"{path}/{latest.version}").select(*like.columns)
 
 
 def output_dir(spark: SparkSession, job: str, root: str) -> str:
@@ -40,11 +50,10 @@ def output_dir(spark: SparkSession, job: str, root: str) -> str:
 
 def prepare(c: Cohort, n_top: int = 5000) -> dict[str, DataFrame]:
     """Stage one: scored cells, usable-gene pseudobulk with covariates, and variable genes."""
-    hvg = vg.recurrent_genes(vg.highly_variable_genes(d.tentries(c), d.tcells(c), n_top=n_top))
     return {
         "scored": d.scored(c),
         "pseudobulk": co.annotate_pseudobulk(d.bulk(c), d.covariates(c)),
-        "hvg": hvg,
+        "hvg": d.variable_genes(c, n_top),
         "bulk": d.bulk(c),
     }
 
@@ -73,12 +82,11 @@ def prepare_trajectory(spark: SparkSession, root: str, out: str | None = None, n
 
 def differential_expression_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage two for every trajectory: publish the full table and the hits, return the table."""
-    from pseudotrail.operators import diffexpr as dx
     c = Cohort(spark, root)
     out = out or output_dir(spark, "differential_expression", root)
-    tables = dx.differential_expression(d.logcpm(c), d.tmm(c), d.stages(c))
+    tables = d.expression_tests(c)
     publish(tables["table"], f"{out}/table")
-    publish(tables["table"].where("hit"), f"{out}/hits")
+    publish(tables["hits"], f"{out}/hits")
     return read_published(spark, f"{out}/table", tables["table"])
 
 
@@ -87,20 +95,19 @@ def differential_expression_job(spark: SparkSession, root: str, out: str | None
 # ---------------------------------------------------------------------------------------------
 
 
-def smoothing_panel(c: Cohort, gene_source: str = "hvg", n_top: int = 300, markers=()) -> DataFrame:
-    """The genes to smooth per trajectory: variable genes, test hits, listed genes or all genes."""
-    from pseudotrail.operators import diffexpr as dx
+def smoothing_panel(c: Cohort, gene_source: str = "all", n_top: int = 5000, markers=()) -> DataFrame:
+    """The genes to smooth per trajectory: all genes, stage one's variable genes, stage two's hits or listed genes."""
     from pseudotrail.sources import gene_lists as gl
     if gene_source == "all":
         return d.universe(c).select("trajectory", "gene")
+    if gene_source == "hvg":
+        return d.variable_genes(c, n_top).select("trajectory", "gene")
     if gene_source == "de":
-        table = dx.differential_expression(d.logcpm(c), d.tmm(c), d.stages(c))["table"]
-        return table.where("hit").select("trajectory", "gene").distinct()
+        return d.expression_tests(c)["hits"].select("trajectory", "gene").distinct()
     if gene_source == "list":
         measured = d.bulk_all(c).select("trajectory", "gene").distinct()
         return gl.gene_panel(c.trajectories, gl.gene_list_genes(c.list_lines), measured, markers)
-    merged = vg.merge_ranks(vg.variance_ranks(d.tentries(c), d.tcells(c)), n_top)
-    return vg.recurrent_genes(merged).select("trajectory", "gene")
+    raise ValueError(f"unknown gene source: {gene_source}")
 
 
 def align_and_smooth(c: Cohort, panel: DataFrame, n: int = 1500, length: int = 100) -> dict[str, DataFrame]:
@@ -125,7 +132,7 @@ def align_and_smooth(c: Cohort, panel: DataFrame, n: int = 1500, length: int = 1
     }
 
 
-def align_and_smooth_job(spark: SparkSession, root: str, gene_source: str = "hvg", out: str | None = None) -> DataFrame:
+def align_and_smooth_job(spark: SparkSession, root: str, gene_source: str = "all", out: str | None = None) -> DataFrame:
     """Stage three for every trajectory; publishes aligned cells, curves, summaries and scores."""
     c = Cohort(spark, root)
     out = out or output_dir(spark, "align_and_smooth", root)
@@ -140,11 +147,12 @@ def align_and_smooth_job(spark: SparkSession, root: str, gene_source: str = "hvg
 # ---------------------------------------------------------------------------------------------
 
 
-def report(c: Cohort, curves: DataFrame, scores: DataFrame, mi_min: float = 0.5, gcv_max: float = 0.98,
+def report(c: Cohort, curves: DataFrame, scores: DataFrame, variable: DataFrame, mi_min: float = 0.5, gcv_max: float = 0.98,
            k: int = 3) -> dict[str, DataFrame]:
     """Stage four: cluster dynamic genes' curves, name programs, test them and build the tables."""
     from pseudotrail.operators import enrichment as en
     from pseudotrail.operators import programs as pg
+    from pseudotrail.operators import smoothing as smo
     from pseudotrail.session import cut_lineage
     dynamic = scores.where((F.col("mi") > mi_min) & (F.col("gcv") < gcv_max)).select("trajectory", "gene")
     kept_curves = cut_lineage(curves.join(dynamic, ["trajectory", "gene"], "left_semi"))
@@ -159,16 +167,18 @@ def report(c: Cohort, curves: DataFrame, scores: DataFrame, mi_min: float = 0.5,
         "terms": ordered,
         "top_terms": en.top_terms(en.dedup_terms(en.significant_terms(enrichment))),
         "annotated_curves": en.annotate_curves(programs, kept_curves, terms),
+        "term_density": en.term_density(ordered, programs),
+        "best_fitted": smo.best_fitted_genes(scores, variable),
         "segments": co.stage_segments(d.stages(c)),
     }
 
 
 def report_tables_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stage four on stage three's outputs (variable-gene panel); returns the ordered programs."""
+    """Stage four on stage three's outputs; returns the ordered programs."""
     c = Cohort(spark, root)
     out = out or output_dir(spark, "report_tables", root)
-    smooth = align_and_smooth(c, smoothing_panel(c, "hvg"))
-    tables = report(c, smooth["curves"], smooth["scores"])
+    smooth = align_and_smooth(c, smoothing_panel(c))
+    tables = report(c, smooth["curves"], smooth["scores"], d.variable_genes(c))
     for name, df in tables.items():
         publish(df, f"{out}/{name}")
     return read_published(spark, f"{out}/programs", tables["programs"])
@@ -179,33 +189,32 @@ def report_tables_job(spark: SparkSession, root: str, out: str | None = None) ->
 # ---------------------------------------------------------------------------------------------
 
 
-def run_all(spark: SparkSession, root: str, gene_source: str = "hvg", out: str | None = None,
-            n_top: int = 300) -> DataFrame:
+def run_all(spark: SparkSession, root: str, gene_source: str = "all", out: str | None = None,
+            n_top: int = 5000) -> DataFrame:
     """All four stages for every manifest trajectory in one job.
 
-    Stage two runs only when the panel comes from its hits (``gene_source='de'``), as in the
-    workflow it replaces. Every table is published below ``out`` partitioned by trajectory; the
+    Every table is published below ``out``, and later stages read what earlier ones published; the
     result lists each published table's row count per trajectory.
     """
     c = Cohort(spark, root)
     out = out or output_dir(spark, "run_all_trajectories", root)
     published = {}
-    stage1 = prepare(c, n_top=n_top)
-    for name in ("scored", "pseudobulk", "hvg"):
-        publish(stage1[name], f"{out}/prepare/{name}")
-        published[f"prepare/{name}"] = (f"{out}/prepare/{name}", stage1[name])
-    smooth = align_and_smooth(c, smoothing_panel(c, gene_source, n_top=n_top))
-    for name in ("aligned", "template", "curves", "summary", "scores"):
-        publish(smooth[name], f"{out}/smooth/{name}")
-        published[f"smooth/{name}"] = (f"{out}/smooth/{name}", smooth[name])
-    tables = report(c, read_published(spark, f"{out}/smooth/curves", smooth["curves"]),
-                    read_published(spark, f"{out}/smooth/scores", smooth["scores"]))
-    for name, df in tables.items():
-        publish(df, f"{out}/report/{name}")
-        published[f"report/{name}"] = (f"{out}/report/{name}", df)
-    counts = [read_published(spark, path, like).groupBy("trajectory").count().select(
-        "trajectory", F.lit(name).alias("table"), F.col("count").alias("rows"))
-        for name, (path, like) in published.items()]
+
+    def store(stage: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        stored = {}
+        for name, df in tables.items():
+            publish(df, f"{out}/{stage}/{name}")
+            stored[name] = published[f"{stage}/{name}"] = read_published(spark, f"{out}/{stage}/{name}", df)
+        return stored
+
+    first = prepare(c, n_top=n_top)
+    prepared = store("prepare", {name: first[name] for name in ("scored", "pseudobulk", "hvg")})
+    tests = d.expression_tests(c)
+    store("test", {name: tests[name] for name in ("table", "hits")})
+    smooth = store("smooth", align_and_smooth(c, smoothing_panel(c, gene_source, n_top=n_top)))
+    store("report", report(c, smooth["curves"], smooth["scores"], prepared["hvg"]))
+    counts = [df.groupBy("trajectory").count().select("trajectory", F.lit(name).alias("table"), F.col("count").alias("rows"))
+              for name, df in published.items()]
     result = counts[0]
     for df in counts[1:]:
         result = result.unionByName(df)
