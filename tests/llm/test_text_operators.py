@@ -126,6 +126,14 @@ def test_reworded_items_are_found_and_clean_texts_left(spark):
     assert [row["items"] for row in rows] == [[0], [1]] + [[]] * 30
 
 
+def test_copies_are_found_however_large_the_benchmark_is(spark):
+    items = [prose(1000 + k, 38) for k in range(2000)]
+    texts = [" ".join(prose(5000 + k, 45) + items[k * 40] + prose(6000 + k, 45)) for k in range(50)]
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    rows = decontamination.find_items(table(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [row["items"] for row in rows] == [[k * 40] for k in range(50)]
+
+
 def test_longest_common_subsequence():
     for seed in range(20):
         a, b = (np.random.default_rng(seed + k).integers(0, 6, 30) for k in (0, 100))
