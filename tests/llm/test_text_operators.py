@@ -134,6 +134,16 @@ def test_copies_are_found_however_large_the_benchmark_is(spark):
     assert [row["items"] for row in rows] == [[k * 40] for k in range(50)]
 
 
+def test_items_of_any_length_are_found(spark):
+    items = [prose(2000 + n, n) for n in (3, 5, 9, 64, 700, 3000)]
+    reworded = [w for k, w in enumerate(items[4]) if k % 6]
+    inside = [*items, reworded, items[4][:300], items[1][::-1]]
+    texts = [" ".join(prose(400 + k, 107) + x + prose(500 + k, 90)) for k, x in enumerate(inside)]
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    rows = decontamination.find_items(table(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [row["items"] for row in rows] == [[0], [1], [2], [3], [4], [5], [4], [], []]
+
+
 def test_longest_common_subsequence():
     for seed in range(20):
         a, b = (np.random.default_rng(seed + k).integers(0, 6, 30) for k in (0, 100))
