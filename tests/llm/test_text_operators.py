@@ -134,6 +134,14 @@ def test_copies_are_found_however_large_the_benchmark_is(spark):
     assert [row["items"] for row in rows] == [[k * 40] for k in range(50)]
 
 
+def test_an_item_in_a_third_of_all_texts_is_found(spark):
+    item = prose(30, 40)
+    texts = [" ".join(prose(100 + k, 70) + (item if k % 3 == 0 else []) + prose(300 + k, 50)) for k in range(90)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    rows = decontamination.find_items(table(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [row["items"] for row in rows] == [[] if k % 3 else [7] for k in range(90)]
+
+
 def test_items_of_any_length_are_found(spark):
     items = [prose(2000 + n, n) for n in (3, 5, 9, 64, 700, 3000)]
     reworded = [w for k, w in enumerate(items[4]) if k % 6]
