@@ -50,8 +50,8 @@ PATTERNS = {
 }
 _COMPILED = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 
-#: Something every entity of the kind holds; most texts are passed over by this test alone.
-_HINTS = {"email": "@", "secret": None, "access_key": "IA", "ip": ".", "phone": "-", "national_id": "-"}
+#: Every entity of the kind holds one of these; most texts are passed over by this test alone.
+_HINTS = {"email": ("@",), "access_key": ("IA",), "ip": (".",), "phone": ("+", "(", "-"), "national_id": ("-",)}
 
 #: Characters that replace one another: digits, then letters by script, case and sound.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùâêîôûäëïöü",
@@ -134,7 +134,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, s
     spans: list[tuple[int, int, str, str]] = []
     rest = text
     for kind, pattern in _COMPILED.items():
-        if _HINTS.get(kind) and _HINTS[kind] not in rest:
+        if kind in _HINTS and not any(hint in rest for hint in _HINTS[kind]):
             continue
         found = [(*match.span(group), group, match[group]) for match in pattern.finditer(rest)
                  for group in ("first", kind) if group in match.re.groupindex and match[group]]

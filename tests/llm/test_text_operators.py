@@ -219,6 +219,12 @@ def test_surrogates_keep_format_and_stay_apart(spark):
     assert all(e.value not in row.text for row in rows for e in row.entities)
 
 
+@pytest.mark.parametrize("phone", ["+33 61 23 45 67", "(030) 1234 5678", "+491701234567", "+1 555 555 0101", "555-555-0101"])
+def test_every_form_of_phone_number_is_replaced(phone):
+    text, found = surrogates.replace_entities(f"Call {phone} now", b"k")
+    assert [kind for kind, _, _ in found] == ["phone"] and found[0][1] not in text and len(text) == len(phone) + 9
+
+
 def test_small_formats_are_permuted():
     values = [tuple(surrogates.permute([a, b, c], [5, 3, 4], b"k")) for a in range(5) for b in range(3) for c in range(4)]
     assert len(set(values)) == 60 and max(map(max, values)) == 4
