@@ -16,42 +16,43 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-#: First names by gender; a name is replaced by another of its list.
-FIRST_NAMES = {
-    "female": ("Anna", "Carmen", "Claire", "Elena", "Emma", "Julia", "Laura", "Lucia", "Maria", "Marie", "Mary",
-               "Olivia", "Sarah", "Sophie", "Susan", "Ursula"),
-    "male": ("Carlos", "David", "Hans", "Jack", "James", "Javier", "Jean", "John", "Michael", "Miguel", "Paul", "Peter",
-             "Pierre", "Robert", "Thomas", "William"),
-}
+from pseudotrail.llm.first_names import FIRST_NAMES
 
 #: Titles that announce a surname.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
 
-_NAME = r"[^\W\d_a-zß-öø-ÿ][^\W\d_]+"
+_NAME = rf"[^\W\d_{''.join(c for c in map(chr, range(0x530)) if c.islower())}][^\W\d_]+"
+
+#: First names, gathered by their first letter so that a search tries few of them at each word.
+_FIRST = "|".join(f"{letter}(?:{'|'.join(name[1:] for name in names)})" for letter, names in groupby(
+    sorted(name for names in FIRST_NAMES.values() for name in names), lambda name: name[0]))
 
 #: Kinds of entities and how they are written; the group named like the kind is replaced.
 PATTERNS = {
+    # The whole value: up to the closing quote, or else to the next white space. Short plain words are prose.
+    "secret": r"(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|private[_-]?key)(?:[_A-Z\d-][\w-]*)?[\"']?\s*[=:]\s*"
+              r"(?P<quote>[\"'])?(?P<secret>(?(quote)(?:\\.|(?!(?P=quote))[^\\\n])+(?=(?P=quote))"
+              r"|(?=\S{8}|(?=\S*\d)\S{4})\S*\w))",
     "email": r"(?<![\w.+-])(?P<email>[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})",
-    "secret": r"(?i:\b(?:password|passwd|secret|token|api_key)\b\s*[=:]\s*[\"']?)(?P<secret>[\w+/-]{8,})",
     "access_key": r"\b(?:AKIA|ASIA)(?P<access_key>[A-Z0-9]{16})\b",
     "ip": r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
     "phone": r"(?<![\w+])(?P<country>\+\d{1,3}[ .-]?)?(?P<phone>\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]\d{2,4}){1,3}"
              r"|\d{3}-\d{3}-\d{4}|(?(country)\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?!)))(?!\w)",
     "national_id": r"(?<![\w-])(?P<national_id>\d{3}-\d{2}-\d{4})(?![\w-])",
     "card": r"(?<![\w.-])(?P<card>\d{4}([ -]?)\d{4}\2\d{4}\2\d{1,7})(?![\w-])",
-    "name": rf"\b(?:(?:{'|'.join(TITLES)})\.? |(?P<first>{'|'.join(n for names in FIRST_NAMES.values() for n in names)}) )"
-            rf"(?P<name>{_NAME})\b",
+    "name": rf"\b(?:(?P<title>{'|'.join(TITLES)})\.? )?(?:(?P<first>{_FIRST}) |(?(title)|(?!)))(?P<name>{_NAME})\b",
 }
 _COMPILED = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 
 #: Every entity of the kind holds one of these; most texts are passed over by this test alone.
-_HINTS = {"email": ("@",), "access_key": ("IA",), "ip": (".",), "phone": ("+", "(", "-"), "national_id": ("-",)}
+_HINTS = {"secret": ("=", ":"), "email": ("@",), "access_key": ("IA",), "ip": (".",), "phone": ("+", "(", "-"), "national_id": ("-",)}
 
 #: Characters that replace one another: digits, then letters by script, case and sound.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùâêîôûäëïöü",

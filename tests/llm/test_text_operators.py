@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import product
@@ -225,6 +226,26 @@ def test_every_form_of_phone_number_is_replaced(phone):
     assert [kind for kind, _, _ in found] == ["phone"] and found[0][1] not in text and len(text) == len(phone) + 9
 
 
+@pytest.mark.parametrize("text, value", [
+    ("password=Summer!2024x", "Summer!2024x"), ("password=Tr0ub4dor&3x, then", "Tr0ub4dor&3x"),
+    ("aws_secret_access_key=wJalr/K7MDENG+bPx", "wJalr/K7MDENG+bPx"), ('{"dbPassword": "two words, one"}', "two words, one"),
+    ("API-KEY: a@b.example/c1", "a@b.example/c1"), ("pwd=hunter2.", "hunter2")])
+def test_secrets_are_replaced_whole(text, value):
+    new, found = surrogates.replace_entities(text, b"k")  # credentials made up for the test
+    assert [(kind, old) for kind, old, _ in found] == [("secret", value)]
+    assert len(new) == len(text) and not any(part in new for part in re.findall(r"\w{3,}", value))
+
+
+def test_names_are_found_by_many_first_names():
+    for text in ("Jennifer Keller", "Dr. Jennifer Keller", "Ольга Иванова", "Νίκος Παππάς"):
+        new, found = surrogates.replace_entities(f"{text} came", b"k")
+        assert [kind for kind, _, _ in found] == ["first", "name"] and text.split()[-1] not in new
+        assert len({g for _, *pair, _ in [(0, *found[0][1:], 0)] for x in pair for g, names in surrogates.FIRST_NAMES.items() if x in names}) == 1
+    assert surrogates.replace_entities("Ольга пришла. Jennifer left. The secret: be kind. max_tokens=2048", b"k")[1] == []
+    names = [name for names in surrogates.FIRST_NAMES.values() for name in names]
+    assert len(names) == len(set(names)) > 800
+
+
 def test_small_formats_are_permuted():
     values = [tuple(surrogates.permute([a, b, c], [5, 3, 4], b"k")) for a in range(5) for b in range(3) for c in range(4)]
     assert len(set(values)) == 60 and max(map(max, values)) == 4
