@@ -1,9 +1,10 @@
 """Licence scan: known licence sentences, then rules on their order.
 
-Texts are cut into sentences and normalised to lower-case letters and digits. Sentences of the table
+Texts are normalised to lower-case letters and digits, with marks where a sentence may start or end. Known
+sentences are found between such marks, however their lines are wrapped, indented or commented, and
 become identifiers; a licence is found when the identifiers of one of its rules follow one another,
-other sentences between them allowed. All of it is one projection of Spark's own functions, so a
-scan needs no shuffle.
+other sentences between them allowed. SPDX tags name their licences themselves. All of it is one
+projection of Spark's own functions, so a scan needs no shuffle.
 
 Defined cases: null and empty texts hold no licence; repeated rows get equal results; other columns
 pass through untouched.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,33 @@ SENTENCES = {
         "following disclaimer in the documentation and/or other materials provided with the distribution",
     16: "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission",
+    17: "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version",
+    18: "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License version 2 as published by the Free Software Foundation",
+    19: "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; version 2 of the License",
+    20: "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version",
+    21: "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version",
+    22: "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version",
+    23: "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version",
+    24: "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    25: "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    26: "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    27: "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted",
+    28: "This is free and unencumbered software released into the public domain",
 }
 
 #: Licence and the identifiers that must follow one another.
@@ -53,35 +82,93 @@ RULES = (
     ("GPL-3.0", (9,)), ("GPL-3.0-or-later", (10, 11)),
     ("CC-BY-NC-4.0", (12,)), ("CC-BY-NC-4.0", (13,)),
     ("BSD-2-Clause", (14, 15)), ("BSD-3-Clause", (14, 15, 16)),
+    ("GPL-2.0-or-later", (17,)), ("GPL-2.0", (18,)), ("GPL-2.0", (19,)), ("LGPL-2.1-or-later", (20,)),
+    ("LGPL-3.0-or-later", (21,)), ("LGPL-3.0-or-later", (22,)), ("AGPL-3.0-or-later", (23,)), ("MPL-2.0", (24,)),
+    ("ISC", (25,)), ("ISC", (26,)), ("0BSD", (27,)), ("Unlicense", (28,)),
 )
 
-
-#: Ends of sentences: marks before white space, and line ends unless the next line goes on in lower case.
-_SENTENCE_END = r"[.!?;:,]*(?:[.!?;:]\s+|\n(?![a-z])|$)"
+#: How notices of one line begin, and what they then call each licence.
+OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under",
+            "This project is licensed under", "This software is licensed under", "This software is released under")
+NAMES = {
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    "MIT": ("the MIT License", "the terms of the MIT License"),
+    "ISC": ("the ISC License",),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License"),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0"),
+    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GPLv2"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GPLv3"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1", "the LGPLv2.1"),
+    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0", "the LGPLv3"),
+    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0", "the AGPLv3"),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "CC0-1.0": ("CC0 1.0", "CC0"),
+} | {f"CC-{short}-4.0": (f"CC {short} 4.0", f"a Creative Commons {long} 4.0 International License") for short, long in (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))}
 
 
 def _normalised(sentence: str) -> str:
     return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
+_listed = {_normalised(sentence) for sentence in SENTENCES.values()}
+for _name, _sentence in [(name, f"{opening} {called}") for name, all_called in NAMES.items() for called in all_called
+                         for opening in OPENINGS]:
+    if _normalised(_sentence) not in _listed:
+        _number = max(100, max(SENTENCES) + 1)
+        SENTENCES[_number] = _sentence
+        RULES += ((_name, (_number,)),)
+
+#: A line end within a sentence: the next line goes on in lower case, after its indent and comment marks.
+_WRAP = r"\n[ \t]*+(?:[#*/;%>|!-]++[ \t]*+)?+(?=[a-z])"
+
+_SPDX = r"SPDX-License-Identifier:[ \t]*\(*([\w.+-]+(?:[ \t()]+(?:OR|AND|WITH)[ \t(]+[\w.+-]+)*)"
+
+
 def sentence_ids(text: Column, sentences: Mapping[int, str] = SENTENCES) -> Column:
     """Identifiers of the known sentences of a text, in the order of the text."""
     known = {_normalised(sentence): number for number, sentence in sentences.items()}
     table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    found = F.transform(F.split(text, _SENTENCE_END),
-                        lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.transform(F.filter(found, lambda s: s.isin(*known)), lambda s: F.element_at(table, s))
+    plain = F.lower(F.regexp_replace(text, _WRAP, " "))
+    plain = F.regexp_replace(F.regexp_replace(plain, r"[.!?;:]\s", "\n"), r"[^a-z0-9\n]+", " ")
+    # Any holder may stand in the place of the one the table names.
+    plain = F.regexp_replace(plain, r"neither the name of [a-z0-9 \n]{1,200}?[ \n]nor the names of",
+                             "neither the name of the copyright holder nor the names of")
+    # Longer sentences first, as some begin with others.
+    either = "|".join(sentence.replace(" ", r"[ \n]+") for sentence in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(plain, F.lit(rf"(?<![a-z0-9] ?)(?:{either})(?= ?(?:\n|$))"), F.lit(0))
+    ids = F.transform(found, lambda s: F.element_at(table, F.regexp_replace(s, r"[ \n]+", " ")))
+    # Every sentence holds one of a few telling words; most texts hold none and are passed over.
+    telling = {next((w for w in s.split() if w.startswith("licen")), max(s.split(), key=len)) for s in known}
+    held = reduce(Column.__or__, (F.lower(text).contains(word) for word in sorted(telling)))
+    return F.when(held, ids).otherwise(F.array().cast("array<int>"))
+
+
+def tagged_licences(text: Column) -> Column:
+    """Licences that SPDX tags name, without exceptions to them."""
+    tags = F.transform(F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1)),
+                       lambda tag: F.split(F.regexp_replace(tag, r"[ \t()]+WITH[ \t(]+[\w.+-]+", ""), r"[ \t()]+(?:OR|AND)[ \t(]+"))
+    return F.flatten(tags)
 
 
 def licences(ids: Column, rules: Sequence[tuple[str, Sequence[int]]] = RULES) -> Column:
     """Licences of which a rule matches the identifiers, sorted by name."""
+    alone = {rule[0]: name for name, rule in rules if len(rule) == 1}
+    table = F.create_map(*(F.lit(x) for pair in alone.items() for x in pair)) if alone else None
+    named = F.transform(F.filter(ids, lambda k: k.isin(*alone)), lambda k: F.element_at(table, k)) if alone else F.array()
     written = F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), " "), F.lit(" "))
-    matches = [F.when(written.rlike(" " + " (?:[0-9]+ )*".join(map(str, rule)) + " "), F.lit(name)) for name, rule in rules]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*matches))))
+    matches = [F.when(written.rlike(" " + " (?:[0-9]+ )*".join(map(str, rule)) + " "), F.lit(name))
+               for name, rule in rules if len(rule) > 1]
+    found = F.array_sort(F.array_union(named, F.array_compact(F.array(*matches)).cast("array<string>")))
+    return F.when(F.size(ids) > 0, found).otherwise(F.array().cast("array<string>"))
 
 
 def scan(docs: DataFrame, text: str = "text", into: str = "licence_scan") -> DataFrame:
     """``docs`` with one more struct column: ``sentences`` (identifiers) and ``licences`` (names)."""
-    ids = F.transform(F.array(sentence_ids(F.coalesce(docs[text], F.lit("")))),
-                      lambda ids: F.struct(ids.alias("sentences"), licences(ids).alias("licences")))
+    whole = F.coalesce(docs[text], F.lit(""))
+    ids = F.transform(F.array(sentence_ids(whole)), lambda ids: F.struct(
+        ids.alias("sentences"), F.array_sort(F.array_union(licences(ids), tagged_licences(whole))).alias("licences")))
     return docs.withColumn(into, ids[0])

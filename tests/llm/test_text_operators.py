@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from itertools import product
@@ -118,6 +119,19 @@ def test_licence_rules_need_their_order(spark):
     assert found[:4] == [["MIT"], ["MIT"], [], []]
 
 
+def test_every_licence_is_found_as_its_notice_is_usually_wrapped(spark):
+    wanted, texts = [], []
+    for name, rule in licence_rules.RULES:
+        for first, later in (("", ""), ("# ", "# "), (" * ", " * "), ("  * ", "    "), ("// ", "// ")):
+            lines = [textwrap.fill(licence_rules.SENTENCES[k] + ".", 70, initial_indent=first, subsequent_indent=later) for k in rule]
+            texts.append("\n".join(["/* Copyright 2020 A. Holder.", *lines, first + "More text */"]))
+            wanted.append(name)
+    texts += ["// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT)\nint x;", "It is not\nreleased under the MIT License."]
+    found = [row.licence_scan.licences for row in licence_rules.scan(table(spark, texts)).orderBy("doc_id").collect()]
+    assert [(name, text) for name, text, names in zip(wanted, texts, found) if name not in names] == []
+    assert found[-2:] == [["GPL-2.0-only", "MIT"], []]
+
+
 def test_reworded_items_are_found_and_clean_texts_left(spark):
     items = [prose(30 + k, 40) for k in range(5)]
     reworded = [w for k, w in enumerate(items[0]) if k % 6]
