@@ -4,7 +4,7 @@ Every stage takes ``(spark, docs, folder)`` and returns a DataFrame; all but the
 of ``docs``. ``folder`` holds the other tables a stage needs.
 
 Rows with a null id or text: a null text fails the quality rules, so it leaves in the first stage; rows
-with a null id stay until they are dropped as copies or leaks of others.
+with a null or repeated id are judged each by its own text, and stay unless they are copies or leaks.
 """
 
 from __future__ import annotations
@@ -23,17 +23,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_rules.judge(docs, into="_quality").where("_quality.kept").drop("_quality")
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, stored so that it stays the same however often it is read."""
+    path = f"{work_dir(spark, 'row_keys')}/docs"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document, by id, of each group of copies and near copies."""
-    firsts = ngram_join.similar_texts(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """The first document, by id, of each group of copies and near copies; null ids come last."""
+    rows = _with_row_keys(spark, docs)
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place"), "text")
+    firsts = ngram_join.similar_texts(ranked, id="place").where("place._row = class_id._row").select("place._row")
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    leaks = decontamination.find_items(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_keys(spark, docs)
+    leaks = decontamination.find_items(rows, benchmark, id="_row").where("contaminated").select("_row")
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pseudotrail.llm import (
     decontamination, importance, licence_rules, ngram_join, pieces, quality_rules, repeated_passages, surrogates,
     token_store, toxicity,
@@ -111,6 +112,17 @@ def test_similar_texts_equal_brute_force(spark):
         len({texts[b] for b in range(len(texts)) if texts[b] != texts[a] and linked(a, b)}) for a in range(len(texts))]
 
 
+def test_stages_judge_rows_with_null_and_repeated_ids_by_their_texts(spark, tmp_path):
+    a, b, c, d, leak = (" ".join(prose(700 + k, 60)) for k in range(5))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (5, d), (3, d), (None, c), (7, leak), (7, a + " end"), (None, leak + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, b), (5, c), (3, d), (7, leak), (7, a + " end")])
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_leaked(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, clean)) == Counter(row for row in rows if leak not in row[1])
+
+
 def test_licence_rules_need_their_order(spark):
     mit = "Permission is hereby granted" + licence_rules.SENTENCES[7][28:] + ":\n\n" + licence_rules.SENTENCES[8] + "."
     texts = ["Text.\nReleased under the MIT License.\nMore", mit, licence_rules.SENTENCES[8] + ". " + licence_rules.SENTENCES[7] + ".",
