@@ -77,10 +77,10 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.85, seed: int
              id: str = "doc_id", text: str = "text", buckets: int = BUCKETS) -> DataFrame:
     """Each row's id, ``log_weight``, ``priority`` and ``selected``.
 
-    ``target``: ids of the texts to imitate, in a column named ``id``; a bounded list, as it is
-    broadcast. ``share``: part of all rows to select.
+    ``target``: ids of the texts to imitate, in a column named ``id``; any number of them.
+    ``share``: part of all rows to select.
     """
-    wanted = F.broadcast(target.select(F.col("id").alias("wanted")).distinct())
+    wanted = target.select(F.col("id").alias("wanted")).distinct()
     texts = docs.select(docs[id].alias("id"), docs[text].alias("text"))
     marked = texts.join(wanted, F.col("id") == F.col("wanted"), "left").withColumn("target", F.col("wanted").isNotNull())
     imitated, every = ngram_counts(marked, buckets)

@@ -62,8 +62,7 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_by_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Weight every document by its likeness to documents labelled good, and draw 85% of all."""
-    good = (_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
-            .orderBy(F.xxhash64("id")).limit(20_000))
+    good = _table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
     return importance.resample(_table(spark, folder, "documents"), good)
 
 

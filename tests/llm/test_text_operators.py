@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pseudotrail.llm import (
-    decontamination, importance, licence_rules, ngram_join, pieces, quality_rules, repeated_passages, surrogates,
+    decontamination, importance, licence_rules, ngram_join, pieces, quality_rules, queries, repeated_passages, surrogates,
     token_store, toxicity,
 )
 from pseudotrail.llm.words import split_words, window_hashes
@@ -283,6 +283,14 @@ def test_resampling_prefers_texts_like_the_target(spark):
     assert [row.selected for row in rows] == [True] * 60 + [False] * 40
 
 
+def test_all_good_labels_count_towards_the_target(spark, tmp_path):
+    docs = spark.range(21_000).selectExpr("id doc_id", "concat('w', id, ' x', id % 7) text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")
+    # Where every text is a target, none is more like the target than another.
+    assert queries.resample_by_importance(spark, str(tmp_path)).where("log_weight != 0").count() == 0
+
+
 def test_kth_highest(spark):
     values = [random.Random(1).gauss(0, 1) for _ in range(500)] + [0.5] * 20
     frame = spark.createDataFrame([(v,) for v in values], "v double")
