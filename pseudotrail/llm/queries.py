@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pseudotrail.llm import (
     decontamination,
     importance,
+    lexical_search,
     licence_rules,
     ngram_join,
     pieces,
@@ -97,3 +98,8 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     coded = pieces.decode(pieces.encode(docs, model), model)
     return coded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "decoded")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

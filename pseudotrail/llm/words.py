@@ -107,8 +107,11 @@ def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return starts, mix(_range_sums(hashes * powers[:len(hashes)], inverse, starts, starts + size))
 
 
-def split_words(texts: pa.Array) -> Iterator[Words]:
-    """Words of a text column in slices of bounded size; a null text has no words."""
+def split_words(texts: pa.Array, inside: np.ndarray = _SOLID) -> Iterator[Words]:
+    """Words of a text column in slices of bounded size; a null text has no words.
+
+    ``inside`` marks the byte values that belong to words; all from 128 on must.
+    """
     if not len(texts):
         return
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -118,7 +121,7 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
         part, places = data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row]
-        solid = _SOLID[part]
+        solid = inside[part]
         before = np.concatenate([[False], solid[:-1]]) if len(part) else solid
         after = np.concatenate([solid[1:], [False]]) if len(part) else solid
         edges = places[(places > 0) & (places < len(part))]
