@@ -23,6 +23,7 @@ from pseudotrail.llm import (
     surrogates,
     token_store,
     toxicity,
+    vector_search,
 )
 from pseudotrail.session import work_dir
 
@@ -103,3 +104,8 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by their words."""
     return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
