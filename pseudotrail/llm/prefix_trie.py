@@ -6,7 +6,7 @@ processing: nodes are sorted in reverse level order, and each sends its totals t
 priority queue, which hands them out when the parent's turn comes.
 
 Nodes that many conversations share form the top of the trie, few in number. Every subtree below it is a
-shard of at most ``SHARD_CONVERSATIONS`` conversations; a task goes through its shards one by one, so its
+shard of a bounded number of conversations; a task goes through its shards one by one, so its
 queue never holds more than that many entries, while Spark's sort spills as needed. The totals of the
 shards' roots are then summed by parent and sent up through the top in the same way.
 
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from pseudotrail.session import cut_lineage
 
-#: Conversations of a shard at most; a millionth of all turns, if that is more, so that the top stays small.
-SHARD_CONVERSATIONS = 10_000
+#: Conversations of a shard at most, and the most nodes of the top: in a large corpus, shards grow instead.
+SHARD_CONVERSATIONS, TOP_NODES = 500, 200_000
 
 ROOT = bytes(16)
 
@@ -132,7 +132,7 @@ def build(turns: DataFrame, conversation: str = "conv_id", position: str = "turn
     steps = cut_lineage(rows.select("conv_id", F.col("position").isNotNull().alias("is_turn"), "role", "text", "last").mapInArrow(
         _steps, "conv_id long, depth long, node binary, parent binary, n_bytes long, member long, ends boolean"))
 
-    most = max(SHARD_CONVERSATIONS, steps.count() // 1_000_000)
+    most = max(SHARD_CONVERSATIONS, steps.count() // TOP_NODES)
     shared = steps.groupBy("node").agg(F.sum("member").alias("n")).where(F.col("n") > most)
     top = {ROOT} | {bytes(row.node) for row in shared.select("node").collect()}
     sharded = steps.repartition("conv_id").sortWithinPartitions("conv_id", "depth").mapInArrow(
