@@ -16,13 +16,17 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pseudotrail.llm.words import Words, split_words
+
 #: Parquet settings: 16 MB row groups, pages of 1,000 documents at most, version 2 encodings (delta
 #: for the columns without a dictionary).
 FILE_OPTIONS = {
@@ -30,8 +34,11 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#doc_id": "false", "parquet.enable.dictionary#offset": "false", "compression": "zstd",
 }
 
-#: Words whose ids a task remembers at a time.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a worker remembers, about 40 bytes each, and spellings that it remembers with them.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 2_000_000, 300_000
+
+#: Bytes of text encoded together; only a longer single text makes a larger piece.
+PIECE_BYTES = 16 << 20
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -50,8 +57,8 @@ class _Letters(dict):
         return spelling
 
 
-class _WordIds(dict):
-    """Ids of white-space separated words, as 32-bit integers in bytes, encoded when first met.
+class _WordIds:
+    """Ids of white-space separated words, encoded when first met and then found by the word's 64-bit hash.
 
     Most words are plain letters with a comma or full stop at most. Where the tokenizer takes such a word
     apart as expected, its model is asked directly, once for all spellings of the same letters.
@@ -60,7 +67,6 @@ class _WordIds(dict):
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.parts: dict[str, bytes] = {}
         self.direct = False
@@ -68,6 +74,12 @@ class _WordIds(dict):
             self.letters = _Letters(self.tokenizer)
             self.ascii = all(self.letters[ord(x)] == x for x in "abcdefghijklmnopqrstuvwxyz")
             self.direct = all(self._plain(word) == self._whole(word) for word in ("Word", "été,", "Größe.", "ñ", "a."))
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.empty(0, np.uint64)                            # of the known words, sorted
+        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)    # their places in ids
+        self.ids = np.empty(0, np.int32)
 
     def _whole(self, word: str) -> bytes:
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -87,35 +99,71 @@ class _WordIds(dict):
         ids = self._part(letters if self.ascii and letters.isascii() else letters.translate(self.letters))
         return ids + self._part(mark) if mark else ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        ids = self._plain(text) if self.direct else None
-        self[word] = ids = self._whole(text) if ids is None else ids
-        return ids
-
-    def forget(self) -> None:
-        self.clear()
-        self.parts.clear()
+    def _learn(self, slices: list[Words], hashes: np.ndarray, first: np.ndarray, at: np.ndarray) -> None:
+        """Encode new words. ``first``: their places among the words of all slices; ``at``: where they go among the known."""
+        order = np.argsort(first)
+        ids, after = [b""] * len(first), 0
+        for words in slices:
+            before, after = after, after + len(words.starts)
+            mine = order[slice(*np.searchsorted(first[order], [before, after]))]
+            places = first[mine] - before
+            raw = words.data.tobytes() if len(mine) else b""
+            for place, low, high in zip(mine.tolist(), words.starts[places].tolist(), words.ends[places].tolist()):
+                word = raw[low:high].decode()
+                plain = self._plain(word) if self.direct else None
+                ids[place] = self._whole(word) if plain is None else plain
+        sizes = np.array([len(packed) // 4 for packed in ids], np.int64)
+        self.hashes, self.sizes = np.insert(self.hashes, at, hashes), np.insert(self.sizes, at, sizes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.int32)])
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts.clear()
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with ``end_id`` behind it, and how many each text has."""
+        slices = list(split_words(texts))
+        hashes, first, inverse = np.unique(np.concatenate([words.hashes() for words in slices]), return_index=True, return_inverse=True)
+        if len(self.hashes) + len(hashes) > REMEMBERED_WORDS:
+            self.forget()
+        known = np.searchsorted(self.hashes, hashes)
+        new = (known == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[known] != hashes)
+        if new.any():
+            self._learn(slices, hashes[new], first[new], known[new])
+            known += np.cumsum(new) - new
+        # The end id is one more word, behind the words of each text.
+        ids, ends = np.append(self.ids, np.int32(end_id)), np.cumsum(np.concatenate([words.counts for words in slices]))
+        starts = np.insert(self.starts[known][inverse], ends, len(self.ids))
+        sizes = np.insert(self.sizes[known][inverse], ends, 1)
+        upto = np.cumsum(sizes)
+        tokens = ids[np.arange(upto[-1]) + np.repeat(starts - upto + sizes, sizes)]
+        return tokens, np.diff(upto[ends + np.arange(len(ends))], prepend=0)
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str) -> _WordIds:
+    """The known words of this worker process, which tasks take over from earlier ones."""
+    return _WordIds(tokenizer_json)
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    low = 0
+    while low < len(batch):
+        high = max(low + 1, int(np.searchsorted(upto, (upto[low - 1] if low else 0) + PIECE_BYTES, "right")))
+        yield batch.slice(low, high - low)
+        low = high
 
 
 def _encode(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end, offset, part = _WordIds(tokenizer_json), _packed([end_id]), 0, TaskContext.get().partitionId()
+        known, offset, part = _word_ids(tokenizer_json), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for low in range(0, len(batch), 256):
-                piece = batch.slice(low, 256)
-                ids, sizes = [], []
-                for text in piece["text"]:
-                    # bytes.split() breaks at ASCII white space only, which no token of this kind spans.
-                    words = (text.as_buffer().to_pybytes() if text.is_valid else b"").split()
-                    ids.append(np.frombuffer(b"".join([*map(known.__getitem__, words), end]), np.int32))
-                    sizes.append(len(ids[-1]))
-                    if len(known) > REMEMBERED_WORDS:
-                        known.forget()
+            for piece in _pieces(batch):
+                ids, sizes = known.encode(piece["text"], end_id)
                 ends = np.cumsum(sizes)
-                tokens = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), np.concatenate(ids))
+                tokens = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
                 yield pa.record_batch([piece["doc_id"], pa.array(np.full(len(piece), part, np.int32)),
-                                       pa.array(offset + ends - sizes), pa.array(sizes, pa.int32()), tokens],
+                                       pa.array(offset + ends - sizes), pa.array(sizes.astype(np.int32)), tokens],
                                       ["doc_id", "part", "offset", "length", "tokens"])
                 offset += int(ends[-1])
 
