@@ -24,6 +24,9 @@ from pseudotrail.session import cut_lineage
 
 BUCKETS = 10_000
 
+#: Bits of the filter that finds target texts: 4 MB.
+FILTER_BITS = 1 << 25
+
 
 def _features(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and row of every unigram and bigram."""
@@ -32,24 +35,35 @@ def _features(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate([hashes, pairs]) % np.uint64(buckets)).astype(np.int64), np.concatenate([rows, rows[starts]])
 
 
-def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams by bucket, of the texts that ``target`` marks and of all; bounded by the number of buckets."""
+def ngram_counts(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+    """N-grams of all texts by bucket; bounded by the number of buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, buckets), np.int64)
+        totals = np.zeros(buckets, np.int64)
         for batch in batches:
-            target = np.asarray(batch["target"], bool)
             for words in split_words(batch["text"]):
-                found, rows = _features(words, buckets)
-                totals[1] += np.bincount(found, minlength=buckets)
-                totals[0] += np.bincount(found[target[rows + words.first_row]], minlength=buckets)
-        yield pa.record_batch([pa.array(np.arange(buckets)), *map(pa.array, totals)], ["bucket", "target", "every"])
+                totals += np.bincount(_features(words, buckets)[0], minlength=buckets)
+        yield pa.record_batch([pa.array(np.arange(buckets)), pa.array(totals)], ["bucket", "n"])
+
+    counts = np.zeros(buckets)
+    for bucket, n in texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] = n
+    return counts
+
 
-    sums = (docs.select("text", "target").mapInArrow(run, "bucket long, target long, every long")
-            .groupBy("bucket").agg(F.sum("target"), F.sum("every")).collect())
-    counts = np.zeros((2, buckets))
-    for bucket, target, every in sums:
-        counts[:, bucket] = target, every
-    return counts[0], counts[1]
+def with_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is among those of ``wanted``.
+
+    A Bloom filter of the wanted ids, of fixed size, goes to every task first, so that few other texts are
+    shuffled to the exact join.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "bucket")
+              .where(F.getbit(byte, (bit % 8).cast("int")) == 1))
+    return likely.select(texts.columns).join(wanted.hint("merge"), "id", "left_semi")
 
 
 def kth_highest(values: DataFrame, k: int) -> float:
@@ -80,10 +94,10 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.85, seed: int
     ``target``: ids of the texts to imitate, in a column named ``id``; any number of them.
     ``share``: part of all rows to select.
     """
-    wanted = target.select(F.col("id").alias("wanted")).distinct()
+    kind = docs.schema[id].dataType.simpleString()
     texts = docs.select(docs[id].alias("id"), docs[text].alias("text"))
-    marked = texts.join(wanted, F.col("id") == F.col("wanted"), "left").withColumn("target", F.col("wanted").isNotNull())
-    imitated, every = ngram_counts(marked, buckets)
+    imitated = ngram_counts(with_ids(texts, target.select(F.col("id").cast(kind)).distinct()), buckets)
+    every = ngram_counts(texts, buckets)
     ratio = np.log((imitated + 1) / (imitated.sum() + buckets)) - np.log((every + 1) / (every.sum() + buckets))
     ratio = ratio if imitated.any() else np.zeros(buckets)
 
@@ -95,7 +109,6 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.85, seed: int
                 weights[words.first_row:words.first_row + words.rows] = np.bincount(rows, ratio[found], words.rows)
             yield pa.record_batch([batch["id"], pa.array(weights)], ["id", "log_weight"])
 
-    kind = docs.schema[id].dataType.simpleString()
     even = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = cut_lineage(texts.mapInArrow(weigh, f"id {kind}, log_weight double")
                           .withColumn("priority", F.col("log_weight") - F.log(-F.log(even))))
