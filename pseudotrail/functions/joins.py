@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Joins on keys with few values, such as the trajectory, that would put all rows of a key into one task."""
 
 from __future__ import annotations
 
@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from pseudotrail.session import keep
 
-#: Largest row count a side may have to be broadcast by :func:`checked_broadcast`.
+#: Largest row count of a side that is broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+#: Parts that the rows of a key are spread over when the other side is too large to broadcast.
+SPREAD = 64
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; beyond ``max_rows`` it stays a shuffled side.
 
-    Used for the small side of expansion joins on low-cardinality keys (for example one row per
-    trajectory and pseudotime bin joined to every gene), where a shuffle join would put all rows of
-    a trajectory into one task. The side is persisted first so the count is not paid twice.
+def spread_join(large: DataFrame, small: DataFrame, on: str | list[str], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Inner join that broadcasts ``small`` after counting it.
+
+    Beyond ``max_rows`` the rows of ``large`` are dealt over ``SPREAD`` parts of each key, and ``small`` is
+    repeated for every part. The small side is persisted first, so the count is not paid twice.
     """
-    kept = keep(df)
+    kept, keys = keep(small), [on] if isinstance(on, str) else on
     if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
+        return large.join(F.broadcast(kept), keys)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    dealt = large.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int"))
+    return dealt.join(kept.withColumn("_part", parts), [*keys, "_part"]).drop("_part")

@@ -189,10 +189,10 @@ def pseudobulk(umi_counts: DataFrame, tcells: DataFrame, genes: DataFrame | None
     """Sum counts per trajectory, subject, stage and gene; sums of 0 are omitted.
 
     ``tcells`` is :func:`trajectory_cells`. Entries of cells missing from it drop out in the
-    join. ``n_cells`` counts the stage's cells holding an entry of the gene.
+    join. ``n_cells`` counts the stage's cells with a count of the gene above 0.
     Columns: trajectory, subject, stage_idx, cell_type, gene, value[, n_cells].
     """
-    entries = cell_entries(umi_counts, genes)
+    entries = cell_entries(umi_counts.where("value > 0"), genes)
     joined = entries.join(tcells.select("trajectory", "subject", "cell_id", "cell_type", "stage_idx"),
                           ["subject", "cell_id"])
     aggs = [F.sum("value").alias("value")]
@@ -204,7 +204,7 @@ def pseudobulk(umi_counts: DataFrame, tcells: DataFrame, genes: DataFrame | None
 
 PSEUDOBULK_SQL = f"""
 WITH {STAGE_CTES},
-entries AS (SELECT DISTINCT subject, cell_id, gene, value FROM umi_counts)
+entries AS (SELECT DISTINCT subject, cell_id, gene, value FROM umi_counts WHERE value > 0)
 SELECT t.trajectory, t.subject, t.stage_idx, e.gene, CAST(sum(e.value) AS BIGINT) AS value,
        count(*) AS n_cells
 FROM entries e JOIN tcells t ON e.subject = t.subject AND e.cell_id = t.cell_id

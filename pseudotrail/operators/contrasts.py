@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pseudotrail.functions.joins import spread_join
 from pseudotrail.operators.cohort import USABLE_BULK_CTES
 
 SCALE = 1e6
@@ -179,3 +180,69 @@ CONTRAST_SUMMARY_SQL = f"""WITH {_CONTRAST_CTES}
 SELECT a.trajectory, a.coef, max(a.log_fc) AS max_log_fc, min(a.adj_p) AS min_adj_p, count(*) AS n_genes,
        (SELECT count(*) FROM hits h WHERE h.trajectory = a.trajectory AND h.coef = a.coef) AS n_significant
 FROM adjusted a GROUP BY 1, 2"""
+
+
+def subject_influence(bulk: DataFrame, contrasts: DataFrame) -> DataFrame:
+    """How far each pooled log fold change moves when one subject's samples are left out, for each in turn.
+
+    Only subjects with a sample in one of the two stages count, and none whose omission leaves a stage without
+    samples. Columns: trajectory, coef, gene, n_subjects, log_fc, lowest, highest, subject (the one that moves
+    it furthest), shift, same_sign.
+    """
+    key = ["trajectory", "j"]
+    samples = bulk.groupBy("trajectory", "subject", "stage_idx").agg(F.sum("value").alias("lib"))
+    first = samples.where("stage_idx = 1").select("trajectory", "subject", F.col("lib").alias("lib1"))
+    later = samples.where("stage_idx > 1").select("trajectory", "subject", F.col("stage_idx").alias("j"), F.col("lib").alias("libj"))
+    each = first.join(later.select(*key).distinct(), "trajectory").join(later, [*key, "subject"], "full")
+    totals = each.groupBy(*key).agg(F.sum("lib1").alias("all1"), F.sum("libj").alias("allj"),
+                                    F.count("lib1").alias("n1"), F.count("libj").alias("nj"))
+    left_out = (each.join(F.broadcast(totals), key).where(
+        (F.col("n1") > F.col("lib1").isNotNull().cast("int")) & (F.col("nj") > F.col("libj").isNotNull().cast("int")))
+        .select(*key, "subject", (F.col("all1") - F.coalesce("lib1", F.lit(0))).alias("rest1"),
+                (F.col("allj") - F.coalesce("libj", F.lit(0))).alias("restj")))
+
+    tested = contrasts.where("log_fc IS NOT NULL").select(
+        "trajectory", F.substring_index("coef", "_", -1).cast("int").alias("j"), "coef", "gene", "log_fc")
+    own1 = bulk.where("stage_idx = 1").select("trajectory", "gene", "subject", F.col("value").alias("v1"))
+    ownj = bulk.where("stage_idx > 1").select("trajectory", "gene", "subject", F.col("stage_idx").alias("j"), F.col("value").alias("vj"))
+    sum1 = own1.groupBy("trajectory", "gene").agg(F.sum("v1").alias("sum1"))
+    sumj = ownj.groupBy("trajectory", "gene", "j").agg(F.sum("vj").alias("sumj"))
+    tested = (tested.join(sum1, ["trajectory", "gene"], "left").join(sumj, ["trajectory", "gene", "j"], "left")
+              .fillna(0, ["sum1", "sumj"]))
+    moved = (spread_join(tested, left_out, key).join(own1, ["trajectory", "gene", "subject"], "left")
+             .join(ownj, ["trajectory", "gene", "subject", "j"], "left").fillna(0, ["v1", "vj"])
+             .withColumn("again", _log_ratio((F.col("sumj") - F.col("vj")) / F.col("restj"), (F.col("sum1") - F.col("v1")) / F.col("rest1")))
+             .withColumn("shift", F.col("again") - F.col("log_fc")))
+    furthest = F.min_by(F.struct("subject", "shift"), F.struct(-F.abs("shift"), "subject"))
+    found = moved.groupBy("trajectory", "gene", "j").agg(
+        F.count("*").alias("n_subjects"), F.min("again").alias("lowest"), F.max("again").alias("highest"), furthest.alias("most"))
+    same_sign = ((F.col("log_fc") > 0) & (F.col("lowest") > 0)) | ((F.col("log_fc") < 0) & (F.col("highest") < 0))
+    return tested.join(found, ["trajectory", "gene", "j"], "left").select(
+        "trajectory", "coef", "gene", F.coalesce("n_subjects", F.lit(0)).alias("n_subjects"), "log_fc", "lowest", "highest",
+        "most.subject", "most.shift", F.when(F.col("n_subjects") > 0, same_sign).alias("same_sign"))
+
+
+SUBJECT_INFLUENCE_SQL = f"""
+WITH {USABLE_BULK_CTES},
+genes AS (SELECT DISTINCT trajectory, gene FROM bulk),
+later AS (SELECT DISTINCT trajectory, stage_idx AS j FROM bulk WHERE stage_idx > 1
+          AND trajectory IN (SELECT trajectory FROM bulk WHERE stage_idx = 1)),
+pairs AS (SELECT DISTINCT l.trajectory, l.j, b.subject FROM later l JOIN bulk b
+          ON b.trajectory = l.trajectory AND b.stage_idx IN (1, l.j)
+          UNION ALL SELECT trajectory, j, NULL FROM later),
+libs AS (
+  SELECT p.trajectory, p.j, p.subject, sum(b.value) FILTER (WHERE b.stage_idx = 1) AS rest1,
+         sum(b.value) FILTER (WHERE b.stage_idx = p.j) AS restj
+  FROM pairs p JOIN bulk b ON b.trajectory = p.trajectory AND b.subject IS DISTINCT FROM p.subject GROUP BY 1, 2, 3),
+again AS (
+  SELECT l.trajectory, l.j, g.gene, l.subject,
+         log2((coalesce(sum(b.value) FILTER (WHERE b.stage_idx = l.j), 0) / l.restj * 1e6 + 1)
+              / (coalesce(sum(b.value) FILTER (WHERE b.stage_idx = 1), 0) / l.rest1 * 1e6 + 1)) AS log_fc
+  FROM libs l JOIN genes g ON g.trajectory = l.trajectory
+  LEFT JOIN bulk b ON b.trajectory = l.trajectory AND b.gene = g.gene AND b.subject IS DISTINCT FROM l.subject
+  WHERE l.rest1 > 0 AND l.restj > 0 GROUP BY l.trajectory, l.j, g.gene, l.subject, l.restj, l.rest1)
+SELECT f.trajectory, 'stage_' || f.j AS coef, f.gene, count(a.subject) AS n_subjects, any_value(f.log_fc) AS log_fc,
+       min(a.log_fc) AS lowest, max(a.log_fc) AS highest, max(abs(a.log_fc - f.log_fc)) AS furthest
+FROM again f LEFT JOIN again a ON a.trajectory = f.trajectory AND a.j = f.j AND a.gene = f.gene AND a.subject IS NOT NULL
+WHERE f.subject IS NULL GROUP BY f.trajectory, f.j, f.gene
+"""

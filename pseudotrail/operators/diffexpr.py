@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pseudotrail.functions.joins import checked_broadcast
+from pseudotrail.functions.joins import spread_join
 from pseudotrail.operators.contrasts import bh_adjust
 from pseudotrail.session import cut_lineage
 
@@ -164,7 +164,7 @@ def log_cpm(bulk: DataFrame, kept: DataFrame, factors: DataFrame) -> DataFrame:
     check. Columns: trajectory, gene, subject, stage_idx, count, log_cpm.
     """
     genes = kept.where("kept").select("trajectory", "gene")
-    grid = genes.join(checked_broadcast(factors), "trajectory")
+    grid = spread_join(genes, factors, "trajectory")
     values = bulk.select(*SAMPLE, "gene", "value")
     out = grid.join(values, [*SAMPLE, "gene"], "left").withColumn("count", F.coalesce("value", F.lit(0)).cast("long"))
     eff = F.col("lib_size") * F.col("norm_factor")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pseudotrail.functions.bspline import basis_columns, evaluate, second_difference
-from pseudotrail.functions.joins import checked_broadcast
+from pseudotrail.functions.joins import spread_join
 
 N_SPLINES = 6
 LAMBDA = 4.0
@@ -168,7 +168,7 @@ def curve_summary(cells_t: DataFrame, entries: DataFrame, universe: DataFrame, b
     expr = _expression(cells, entries)
     sums = expr.groupBy("trajectory", "gene", "subject", "bin").agg(
         F.sum("y").alias("_s1"), F.sum(F.col("y") * F.col("y")).alias("_s2"))
-    dense = universe.select("trajectory", "gene").join(checked_broadcast(sizes), "trajectory")
+    dense = spread_join(universe.select("trajectory", "gene"), sizes, "trajectory")
     out = dense.join(sums, ["trajectory", "gene", "subject", "bin"], "left")
     mean = F.coalesce("_s1", F.lit(0.0)) / F.col("n")
     var = F.greatest(F.coalesce("_s2", F.lit(0.0)) / F.col("n") - mean * mean, F.lit(0.0))
@@ -199,7 +199,7 @@ def mutual_information(cells_t: DataFrame, entries: DataFrame, universe: DataFra
            .groupBy("trajectory", "gene", "a", bcol.alias("b")).agg(F.count(F.lit(1)).alias("c")))
     per_a = pos.groupBy("trajectory", "gene", "a").agg(F.sum("c").alias("_pa"))
     # Cells without an entry of the gene go to the lowest bin of their time bin.
-    genes_a = rng.where(width > 0).select("trajectory", "gene").join(checked_broadcast(n_a), "trajectory")
+    genes_a = spread_join(rng.where(width > 0).select("trajectory", "gene"), n_a, "trajectory")
     zeros = (genes_a.join(per_a, ["trajectory", "gene", "a"], "left")
              .select("trajectory", "gene", "a", F.lit(0).alias("b"),
                      (F.col("n_a") - F.coalesce("_pa", F.lit(0))).alias("c"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pseudotrail.operators import adjusted as ad
 from pseudotrail.operators import cohort as co
 from pseudotrail.operators import alignment as al
 from pseudotrail.operators import contrasts as ct
@@ -17,6 +18,7 @@ from pseudotrail.operators import diffexpr as dx
 from pseudotrail.operators import enrichment as en
 from pseudotrail.operators import programs as pg
 from pseudotrail.operators import smoothing as smo
+from pseudotrail.operators import subjects as sj
 from pseudotrail.operators import summaries as sm
 from pseudotrail.operators import variable_genes as vg
 from pseudotrail.plans import derived as d
@@ -26,7 +28,8 @@ from pseudotrail.sources import ingest as ig
 from pseudotrail.sources import wide_matrix as wm
 from pseudotrail.streaming import daily_loads as dl
 from pseudotrail.streaming import pseudobulk_stream as ps
-from pseudotrail.sources.tables import Cohort
+from pseudotrail.sources.subject_store import read_by_subject, write_by_subject
+from pseudotrail.sources.tables import UMI_COUNTS, Cohort
 
 # ---------------------------------------------------------------------------------------------
 # Manifest, genes and placement
@@ -171,6 +174,19 @@ def prepare_trajectory(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root)
 
 
+def adjusted_stage_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Stage effects of every gene, alone and with treatment, assay and patient traits allowed for.
+
+    Publishes the samples that were left out, with the covariates they lack.
+    """
+    from pseudotrail.plans.stages import output_dir, publish
+    c = Cohort(spark, root)
+    tcells = co.trajectory_cells(c.cells, d.stages(c), extra=co.CELL_FIELDS)
+    covariates = cut_lineage(ad.covariate_means(tcells, d.patients(c)))
+    publish(ad.left_out(d.logcpm(c), covariates), output_dir(spark, "adjusted_stage_effects", root) + "/left_out")
+    return ad.adjusted_stage_effects(d.logcpm(c), covariates, d.stages(c))
+
+
 # ---------------------------------------------------------------------------------------------
 # Contrasts, summaries and gene lists
 # ---------------------------------------------------------------------------------------------
@@ -189,6 +205,12 @@ def pooled_stage_contrasts(spark: SparkSession, root: str) -> DataFrame:
     return _contrasts(Cohort(spark, root))
 
 
+def subject_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each gene's pooled stage change rests on a single subject."""
+    c = Cohort(spark, root)
+    return ct.subject_influence(d.bulk(c), _contrasts(c))
+
+
 def bh_adjust(spark: SparkSession, root: str) -> DataFrame:
     """Benjamini-Hochberg adjusted p-values of the stage contrasts per trajectory and coefficient."""
     return _adjusted(Cohort(spark, root))
@@ -404,6 +426,38 @@ def cohort_merge(spark: SparkSession, root: str) -> DataFrame:
     return ig.compact(merged, target)
 
 
+def select_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Which subjects each trajectory can use, why the others drop out, and the counts of those used.
+
+    Counts are stored by subject, and those of unused subjects are not read.
+    """
+    from pseudotrail.plans.stages import output_dir
+    c = Cohort(spark, root)
+    scored = cut_lineage(d.scored(c).select("trajectory", "subject", "cell_id", "score"))
+    status = cut_lineage(sj.subject_status(c.cells, d.tcells(c), scored, c.fate_states, c.clinical, d.stages(c)))
+    path = output_dir(spark, "cohort_by_subject", root) + "/counts"
+    write_by_subject(c.umi_counts, path, c.umi_counts)
+    used = status.where("status = 'used'")
+    counts = read_by_subject(spark, path, UMI_COUNTS, used)
+    totals = sj.scored_totals(counts, scored)
+    total = F.when(F.col("status") == "used", F.coalesce("total_count", F.lit(0)))
+    return status.join(totals, ["trajectory", "subject"], "left").withColumn("total_count", total)
+
+
+def cell_quality_control(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every cell; publish the counts of passing cells, and failing cells with their reasons."""
+    from pseudotrail.plans.stages import output_dir, publish
+    c = Cohort(spark, root)
+    judged = cut_lineage(sj.cell_quality(c.cells, c.umi_counts))
+    out = output_dir(spark, "cell_quality_control", root)
+    passing = judged.where("passed").select("subject", "cell_id")
+    publish(co.cell_entries(c.umi_counts).join(passing, ["subject", "cell_id"], "left_semi"), f"{out}/passing", "subject")
+    reasons = F.filter(F.array(*(F.when(~F.col(test), name) for test, name in (
+        ("depth_ok", "depth"), ("genes_ok", "genes"), ("mito_ok", "mitochondrial share")))), lambda reason: reason.isNotNull())
+    publish(judged.where("NOT passed").withColumn("reasons", reasons), f"{out}/failing", "subject")
+    return judged
+
+
 def wide_matrix_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Export per-sample sums as one wide CSV and read it back into long form."""
     from pseudotrail.plans.stages import output_dir
