@@ -1,12 +1,10 @@
 """Group gene curves into early, middle and late programs and order genes for display.
 
 ``order_programs`` names clusters by their mean peak time. Clusters come either from the peak-time
-terciles (a fast, deterministic grouping) or from ``shape_clusters``, a distributed k-Shape
-(Paparrizos and Gravano 2015): curves are z-normalised, compared by shape-based distance (1 minus
-the best normalised cross-correlation over bounded shifts), and each centroid is the leading
-eigenvector of its aligned members' scatter matrix. Assignment runs per gene in Arrow batches
-against the k centroids of its trajectory; the scatter matrices are summed by Spark, and only
-k small matrices per trajectory reach a Python task for the eigen-decomposition.
+terciles (a fast, deterministic grouping) or from ``shape_clusters``, k-Shape clustering (Paparrizos
+and Gravano 2015): curves are compared by 1 minus their best normalised cross-correlation over all
+shifts, found for many curves at once by Fourier transform, and a centroid is the leading eigenvector
+of its aligned members' scatter matrix.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pseudotrail.session import cut_lineage
-
 LABELS = ("Early", "Middle", "Late")
 
 
@@ -60,131 +56,84 @@ def fitted_genes(fits: DataFrame, gcv_max: float = 0.98) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def _znorm(x: np.ndarray) -> np.ndarray:
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """Rows with mean 0 and standard deviation 1; flat rows become 0."""
     sd = x.std(axis=-1, keepdims=True)
-    sd = np.where(sd > 0, sd, 1.0)
-    return (x - x.mean(axis=-1, keepdims=True)) / sd
-
-
-def _ncc(x: np.ndarray, c: np.ndarray, max_shift: int) -> tuple[float, int]:
-    """Best normalised cross-correlation of ``x`` against ``c`` over shifts up to ``max_shift``."""
-    n = len(x)
-    den = np.linalg.norm(x) * np.linalg.norm(c)
-    if den == 0:
-        return 0.0, 0
-    cc = np.correlate(x, c, mode="full") / den
-    lags = np.arange(-(n - 1), n)
-    ok = np.abs(lags) <= max_shift
-    i = int(np.argmax(np.where(ok, cc, -np.inf)))
-    return float(cc[i]), int(lags[i])
-
-
-def _shift(x: np.ndarray, lag: int) -> np.ndarray:
-    out = np.zeros_like(x)
-    if lag > 0:
-        out[lag:] = x[:-lag]
-    elif lag < 0:
-        out[:lag] = x[-lag:]
-    else:
-        out = x.copy()
-    return out
-
-
-def _assign(k: int, max_shift: int, length: int):
-    def run(batches):
-        for pdf in batches:
-            rows, scatter, total, members = [], {}, {}, {}
-            for rec in pdf.itertuples(index=False):
-                x = _znorm(np.asarray(rec.curve, dtype=float))
-                cents = np.asarray(rec.centroids, dtype=float).reshape(k, length)
-                best = (np.inf, 0, 0)
-                for j in range(k):
-                    cc, lag = _ncc(x, cents[j], max_shift)
-                    if 1 - cc < best[0]:
-                        best = (1 - cc, j, lag)
-                rows.append((rec.trajectory, rec.gene, best[1], best[0], None, None, None))
-                aligned = _znorm(_shift(x, -best[2]))
-                key = (rec.trajectory, best[1])
-                scatter[key] = scatter.get(key, 0) + np.outer(aligned, aligned)
-                total[key] = total.get(key, 0) + aligned
-                members[key] = members.get(key, 0) + 1
-            for (t, c), mat in scatter.items():
-                rows.append((t, None, int(c), None, members[(t, c)], np.asarray(mat).ravel().tolist(),
-                             np.asarray(total[(t, c)]).tolist()))
-            yield pd.DataFrame(rows, columns=["trajectory", "gene", "cluster", "distance", "members", "scatter",
-                                              "total"])
-    return run
-
-
-def _centroids(k: int, length: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = pdf["trajectory"].iloc[0]
-        cents = np.zeros((k, length))
-        q = np.eye(length) - np.ones((length, length)) / length
-        for rec in pdf.itertuples(index=False):
-            s = np.asarray(rec.scatter, dtype=float).reshape(length, length)
-            _, vecs = np.linalg.eigh(q @ s @ q)
-            v = vecs[:, -1]
-            # The eigenvector's sign is arbitrary: take the one that agrees with the members.
-            if float(v @ np.asarray(rec.total, dtype=float)) < 0:
-                v = -v
-            cents[int(rec.cluster)] = v
-        return pd.DataFrame([(t, cents.ravel().tolist())], columns=["trajectory", "centroids"])
-    return run
-
-
-def _sum_arrays(df: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Element-wise sum of an array column per key, via a long (index, value) table."""
-    return (df.select(*keys, F.posexplode(col).alias("i", "v"))
-            .groupBy(*keys, "i").agg(F.sum("v").alias("v"))
-            .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("_s"))
-            .select(*keys, F.col("_s.v").alias(col)))
-
-
-def shape_clusters(curves: DataFrame, k: int = 3, max_iter: int = 10, max_shift: int | None = None) -> DataFrame:
-    """k-Shape clustering of gene curves per trajectory.
-
-    ``curves`` is (trajectory, gene, grid_idx, x, y). Seeds are the mean curves of the peak-time
-    quantile groups; ``max_shift`` bounds the shift (default a tenth of the curve) so that an
-    early peak is not merged with a late one. Each round assigns genes in Arrow batches and emits
-    one partial scatter matrix per cluster and batch; Spark sums them, and the k centroids per
-    trajectory are checkpointed. Stops when no assignment changes.
-    Columns: trajectory, gene, peak_x, cluster, distance.
+    return np.where(sd > 1e-12, (x - x.mean(axis=-1, keepdims=True)) / np.where(sd > 1e-12, sd, 1.0), 0.0)
+
+
+def _best_shifts(curves: np.ndarray, centroid: np.ndarray, max_shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """Largest cross-correlation of each curve with the centroid, over both norms, and its shift."""
+    size = 1 << (2 * curves.shape[1] - 1).bit_length()
+    products = np.fft.irfft(np.fft.rfft(curves, size) * np.conj(np.fft.rfft(centroid, size)), size)
+    shifts = np.arange(-max_shift, max_shift + 1)
+    products = products[:, shifts % size]
+    norms = np.linalg.norm(curves, axis=1) * np.linalg.norm(centroid)
+    best = products.argmax(axis=1)
+    return products[np.arange(len(curves)), best] / np.where(norms > 0, norms, 1.0), shifts[best]
+
+
+def _shifted(curves: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Each curve moved to the left by its own number of points, filled with 0."""
+    places = np.arange(curves.shape[1]) + by[:, None]
+    inside = (places >= 0) & (places < curves.shape[1])
+    return np.where(inside, np.take_along_axis(curves, np.where(inside, places, 0), axis=1), 0.0)
+
+
+def k_shape(curves: np.ndarray, clusters: np.ndarray, k: int, max_shift: int, max_rounds: int = 100):
+    """Cluster scaled curves from the given start until no curve moves.
+
+    Returns the cluster and distance of each curve, the rounds run and whether the last one moved none.
     """
-    pts = F.array_sort(F.collect_list(F.struct("grid_idx", "y")))
-    vecs = curves.groupBy("trajectory", "gene").agg(pts.alias("_p")).select(
-        "trajectory", "gene", F.col("_p.y").alias("curve"))
-    top = curves.agg(F.max("grid_idx")).collect()[0][0]
-    if top is None:
-        spark = curves.sparkSession
-        return spark.createDataFrame([], "trajectory string, gene string, peak_x double, cluster int, distance double")
-    length = top + 1
-    max_shift = max(1, length // 10) if max_shift is None else max_shift
-    peaks = peak_times(curves)
-    vecs = cut_lineage(vecs.join(peaks, ["trajectory", "gene"]))
-    q = Window.partitionBy("trajectory").orderBy("peak_x", "gene")
-    seeded = vecs.withColumn("cluster", (F.ntile(k).over(q) - 1).cast("int"))
-    seeds = _sum_arrays(seeded, ["trajectory", "cluster"], "curve")
-    pts = F.array_sort(F.collect_list(F.struct("cluster", "curve")))
-    centroids = cut_lineage(
-        seeds.groupBy("trajectory").agg(pts.alias("_c"))
-        # A trajectory of fewer than k genes has empty clusters, whose centroids are flat.
-        .select("trajectory", F.concat(F.flatten(F.col("_c.curve")), F.array_repeat(
-            F.lit(0.0), (k - F.size("_c")) * length)).alias("centroids")))
-    schema = ("trajectory string, gene string, cluster int, distance double, members long, "
-              "scatter array<double>, total array<double>")
-    previous, assigned = None, None
-    for _ in range(max_iter):
-        out = cut_lineage(vecs.join(centroids, "trajectory").mapInPandas(_assign(k, max_shift, length), schema))
-        assigned = out.where(F.col("gene").isNotNull()).select("trajectory", "gene", "cluster", "distance")
-        parts = out.where(F.col("gene").isNull())
-        scatter = _sum_arrays(parts, ["trajectory", "cluster"], "scatter").join(
-            _sum_arrays(parts, ["trajectory", "cluster"], "total"), ["trajectory", "cluster"])
-        centroids = cut_lineage(scatter.groupBy("trajectory").applyInPandas(
-            _centroids(k, length), "trajectory string, centroids array<double>"))
-        signature = sorted(tuple(r) for r in assigned.groupBy("trajectory", "cluster").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.hash("gene").cast("long")).alias("h")).collect())
-        if signature == previous:
+    centroids: list[np.ndarray | None] = [None] * k
+    shifts = np.zeros((k, len(curves)), int)
+    for rounds in range(1, max_rounds + 1):
+        distances = np.full((k, len(curves)), np.inf)
+        for cluster in range(k):
+            own = clusters == cluster
+            if own.any():
+                members = _scaled(_shifted(curves[own], shifts[cluster, own]))
+                leading = np.linalg.eigh(members.T @ members)[1][:, -1]
+                # An eigenvector has no sign of its own: take the one that agrees with the members.
+                centroids[cluster] = _scaled(leading if (members @ leading).sum() > 0 else -leading)
+            if centroids[cluster] is not None:
+                likeness, shifts[cluster] = _best_shifts(curves, centroids[cluster], max_shift)
+                distances[cluster] = 1 - likeness
+        # Distances that differ by rounding only are ties, which go to the lower cluster.
+        nearest = (distances <= distances.min(axis=0) + 1e-12).argmax(axis=0)
+        moved, clusters = bool((nearest != clusters).any()), nearest
+        if not moved:
             break
-        previous = signature
-    return assigned.join(peaks, ["trajectory", "gene"]).select("trajectory", "gene", "peak_x", "cluster", "distance")
+    return clusters, distances[clusters, np.arange(len(curves))], rounds, not moved
+
+
+def shape_clusters(curves: DataFrame, k: int = 3, max_shift: int | None = None) -> DataFrame:
+    """k-Shape clustering of the gene curves of each trajectory, started from groups of equal size by peak time.
+
+    ``curves`` is (trajectory, gene, curve), the curve as an array; all have the same length. Flat curves have no
+    shape and give no row. ``max_shift``: points by which curves may be moved to match; any number by default.
+    A trajectory is clustered within one task: its curves are as many as there are genes, however many cells
+    and subjects they were fitted on. Columns: trajectory, gene, peak_x, cluster, distance, rounds, converged.
+    """
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        points = np.array(rows["curve"].tolist(), float)
+        shaped = points.max(axis=1) > points.min(axis=1)
+        rows, points = rows[shaped], points[shaped]
+        rows = rows.assign(peak_x=points.argmax(axis=1) / max(1, points.shape[1] - 1))
+        order = np.lexsort((rows["gene"], rows["peak_x"]))
+        rows, points = rows.iloc[order], points[order]
+        if len(rows):
+            start = k * np.arange(len(rows)) // len(rows)
+            most = points.shape[1] - 1 if max_shift is None else max_shift
+            rows["cluster"], rows["distance"], rows["rounds"], rows["converged"] = k_shape(_scaled(points), start, k, most)
+        return rows.reindex(columns=names)
+
+    kinds = "trajectory string, gene string, peak_x double, cluster int, distance double, rounds int, converged boolean"
+    names = [column.split()[0] for column in kinds.split(", ")]
+    return curves.select("trajectory", "gene", "curve").groupBy("trajectory").applyInPandas(run, kinds)
+
+
+def gathered(curves: DataFrame) -> DataFrame:
+    """Curves of one row per grid point as arrays. Columns: trajectory, gene, curve."""
+    points = F.array_sort(F.collect_list(F.struct("grid_idx", "y")))
+    return curves.groupBy("trajectory", "gene").agg(points.alias("points")).select("trajectory", "gene", F.col("points.y").alias("curve"))

@@ -28,8 +28,9 @@ from pseudotrail.sources import ingest as ig
 from pseudotrail.sources import wide_matrix as wm
 from pseudotrail.streaming import daily_loads as dl
 from pseudotrail.streaming import pseudobulk_stream as ps
+from pseudotrail.sources.sheets import read_sheet, write_sheet
 from pseudotrail.sources.subject_store import read_by_subject, write_by_subject
-from pseudotrail.sources.tables import UMI_COUNTS, Cohort
+from pseudotrail.sources.tables import SCHEMAS, UMI_COUNTS, Cohort
 
 # ---------------------------------------------------------------------------------------------
 # Manifest, genes and placement
@@ -353,7 +354,7 @@ def shape_clusters(spark: SparkSession, root: str) -> DataFrame:
     """k-Shape clusters (k = 3) of the well-fitted genes' curves, named by mean peak time."""
     c = Cohort(spark, root)
     kept = pg.fitted_genes(d.fits(c))
-    clusters = pg.shape_clusters(d.curves(c).join(kept, ["trajectory", "gene"], "left_semi"))
+    clusters = pg.shape_clusters(pg.gathered(d.curves(c).join(kept, ["trajectory", "gene"], "left_semi")))
     named = pg.order_programs(clusters)
     return clusters.join(named.select("trajectory", "gene", "category", "position"), ["trajectory", "gene"])
 
@@ -467,6 +468,24 @@ def wide_matrix_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return wm.read_wide(spark, path)
 
 
+def covariate_matrix_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Exchange each trajectory's samples as a wide file with covariates, starting from delimited source sheets."""
+    from pseudotrail.plans.stages import output_dir
+    c = Cohort(spark, root)
+    out = output_dir(spark, "covariate_matrix", root)
+    sheets = {}
+    for name in ("clinical", "gene_annotation"):
+        write_sheet(c.table(name), f"{out}/{name}.tsv")
+        sheets[name] = read_sheet(spark, f"{out}/{name}.tsv", SCHEMAS[name])
+    keys = ["trajectory", "subject", "cell_type"]
+    bulk = cut_lineage(co.pseudobulk(c.umi_counts, d.tcells(c), co.usable_genes(sheets["gene_annotation"]), with_cells=False))
+    covariates = co.sample_covariates(c.cells, d.stages(c), co.clinical_patients(sheets["clinical"]))
+    names = bulk.select(*keys, "stage_idx").distinct()
+    attributes = covariates.join(names, ["trajectory", "subject", "stage_idx"]).select(*keys, *co.COVARIATE_FIELDS)
+    wm.write_wide(bulk.select(*keys, "gene", "value"), f"{out}/matrix", files="trajectory", attributes=attributes)
+    return wm.read_wide(spark, f"{out}/matrix", files="trajectory", attributes=co.COVARIATE_FIELDS)
+
+
 def streaming_pseudobulk(spark: SparkSession, root: str) -> DataFrame:
     """Stream the count rows into running per-subject, per-cell-type gene totals."""
     from pseudotrail.plans.stages import output_dir

@@ -156,7 +156,7 @@ def report(c: Cohort, curves: DataFrame, scores: DataFrame, variable: DataFrame,
     from pseudotrail.session import cut_lineage
     dynamic = scores.where((F.col("mi") > mi_min) & (F.col("gcv") < gcv_max)).select("trajectory", "gene")
     kept_curves = cut_lineage(curves.join(dynamic, ["trajectory", "gene"], "left_semi"))
-    clusters = pg.shape_clusters(kept_curves, k=k)
+    clusters = pg.shape_clusters(pg.gathered(kept_curves), k=k)
     programs = cut_lineage(pg.order_programs(clusters))
     enrichment = cut_lineage(en.enrich(programs, c.gene_sets, d.universe(c)))
     ordered = cut_lineage(en.order_terms(en.dedup_terms(en.significant_terms(enrichment))))

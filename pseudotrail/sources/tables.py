@@ -68,6 +68,17 @@ LIST_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+FITTED_CURVES = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("trajectory", T.StringType()),
+    T.StructField("gene", T.StringType()),
+    T.StructField("gcv", T.DoubleType()),
+    T.StructField("mi", T.DoubleType()),
+    T.StructField("rank", T.DoubleType()),
+    T.StructField("batches", T.LongType()),
+    T.StructField("curve", T.ArrayType(T.DoubleType())),
+])
+
 SCHEMAS = {
     "trajectories": TRAJECTORIES,
     "cells": CELLS,
@@ -77,6 +88,7 @@ SCHEMAS = {
     "gene_annotation": GENE_ANNOTATION,
     "gene_sets": GENE_SETS,
     "list_lines": LIST_LINES,
+    "fitted_curves": FITTED_CURVES,
 }
 
 
