@@ -110,12 +110,12 @@ def _as_arrays(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
             .select(*keys, F.col("_pts.score").alias(f"{prefix}_score"), F.col("_pts.stage").alias(f"{prefix}_stage")))
 
 
-def dtw_path(a: np.ndarray, b: np.ndarray) -> tuple[list[tuple[int, int]], float]:
+def dtw_path(a: np.ndarray, b: np.ndarray, tie: float = 0.0) -> tuple[list[tuple[int, int]], float]:
     """Warping path and cost between point sequences ``a`` (n x 2) and ``b`` (m x 2).
 
     Squared Euclidean cost; D(i,j) = cost + min(D(i-1,j-1), D(i-1,j), D(i,j-1)). The path is traced
     back from the last cell taking the predecessor with the least D, preferring the diagonal,
-    then (i-1, j), on ties.
+    then (i-1, j), on ties: values of D that differ by ``tie`` at most.
     """
     n, m = len(a), len(b)
     cost = ((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2)
@@ -146,11 +146,8 @@ def dtw_path(a: np.ndarray, b: np.ndarray) -> tuple[list[tuple[int, int]], float
             options.append((acc[i - 1, j], i - 1, j))
         if j > 0:
             options.append((acc[i, j - 1], i, j - 1))
-        best = options[0]
-        for opt in options[1:]:
-            if opt[0] < best[0]:
-                best = opt
-        _, i, j = best
+        least = min(options)[0]
+        _, i, j = next(option for option in options if option[0] <= least + tie)
         path.append((i, j))
     path.reverse()
     return path, float(acc[n - 1, m - 1])
@@ -160,20 +157,22 @@ PATH_SCHEMA = ("trajectory string, subject string, position int, template_positi
                "score double, stage double")
 
 
-def _align_partition(batches):
-    for pdf in batches:
-        rows = []
-        for rec in pdf.itertuples(index=False):
-            a = np.column_stack([np.asarray(rec.a_score, dtype=float), np.asarray(rec.a_stage, dtype=float)])
-            b = np.column_stack([np.asarray(rec.b_score, dtype=float), np.asarray(rec.b_stage, dtype=float)])
-            path, total = dtw_path(a, b)
-            for i, j in path:
-                rows.append((rec.trajectory, rec.subject, i, j, total, a[i, 0], a[i, 1]))
-        yield pd.DataFrame(rows, columns=["trajectory", "subject", "position", "template_position", "total_cost",
-                                          "score", "stage"])
+def _align_partition(tie: float):
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for rec in pdf.itertuples(index=False):
+                a = np.column_stack([np.asarray(rec.a_score, dtype=float), np.asarray(rec.a_stage, dtype=float)])
+                b = np.column_stack([np.asarray(rec.b_score, dtype=float), np.asarray(rec.b_stage, dtype=float)])
+                path, total = dtw_path(a, b, tie)
+                for i, j in path:
+                    rows.append((rec.trajectory, rec.subject, i, j, total, a[i, 0], a[i, 1]))
+            yield pd.DataFrame(rows, columns=["trajectory", "subject", "position", "template_position", "total_cost",
+                                              "score", "stage"])
+    return run
 
 
-def align_to_template(sequences: DataFrame, template: DataFrame) -> DataFrame:
+def align_to_template(sequences: DataFrame, template: DataFrame, tie: float = 0.0) -> DataFrame:
     """DTW path of every subject sequence to its trajectory's template, one row per path pair.
 
     Each subject becomes one row holding its own points and its trajectory's template points
@@ -183,7 +182,7 @@ def align_to_template(sequences: DataFrame, template: DataFrame) -> DataFrame:
     """
     subj = _as_arrays(sequences, ["trajectory", "subject"], "a")
     tmpl = _as_arrays(template, ["trajectory"], "b")
-    return subj.join(tmpl, "trajectory").mapInPandas(_align_partition, PATH_SCHEMA)
+    return subj.join(tmpl, "trajectory").mapInPandas(_align_partition(tie), PATH_SCHEMA)
 
 
 def warping_paths(sequences: DataFrame, template: DataFrame | None = None) -> DataFrame:
@@ -193,7 +192,7 @@ def warping_paths(sequences: DataFrame, template: DataFrame | None = None) -> Da
         "trajectory", "subject", "position", "template_position", "total_cost")
 
 
-def consensus_sequence(sequences: DataFrame, max_iter: int = 10) -> DataFrame:
+def consensus_sequence(sequences: DataFrame, max_iter: int = 10, tie: float = 0.0) -> DataFrame:
     """The cohort's average sequence under time warping, per trajectory.
 
     Starts from the position-wise mean. Each round aligns every subject to the current template and
@@ -210,7 +209,7 @@ def consensus_sequence(sequences: DataFrame, max_iter: int = 10) -> DataFrame:
             break
         live = F.col("trajectory").isin(active)
         current = template.where(live).select("trajectory", "position", "score", "stage")
-        pairs = align_to_template(seqs.where(live), current)
+        pairs = align_to_template(seqs.where(live), current, tie)
         updated = (pairs.groupBy("trajectory", F.col("template_position").alias("position"))
                    .agg(F.avg(F.col("score").cast(EXACT)).cast("double").alias("new_score"),
                         F.avg(F.col("stage").cast(EXACT)).cast("double").alias("new_stage")))
@@ -229,14 +228,14 @@ def consensus_sequence(sequences: DataFrame, max_iter: int = 10) -> DataFrame:
 
 
 def aligned_pseudotime(sampled: DataFrame, cell_bins: DataFrame, sequences: DataFrame,
-                       template: DataFrame) -> DataFrame:
+                       template: DataFrame, tie: float = 0.0) -> DataFrame:
     """Each sampled cell's place on the shared 0..1 axis.
 
     A bin's pseudotime is the mean template position paired with it, divided by (template length
     - 1), or 0 for a one-point template; a cell takes its bin's value.
     Columns: trajectory, subject, cell_id, cell_type, score, pseudotime.
     """
-    pairs = align_to_template(sequences, template.select("trajectory", "position", "score", "stage"))
+    pairs = align_to_template(sequences, template.select("trajectory", "position", "score", "stage"), tie)
     m = template.groupBy("trajectory").agg(F.count(F.lit(1)).alias("_m"))
     per_bin = (pairs.groupBy("trajectory", "subject", "position")
                .agg(F.avg(F.col("template_position").cast(EXACT)).cast("double").alias("_mean_pos"))

@@ -167,3 +167,27 @@ def expression_tests(c: Cohort) -> dict[str, DataFrame]:
         table = cut_lineage(tables["table"])
         c._memo["expression_tests"] = tables | {"table": table, "hits": table.where("hit")}
     return c._memo["expression_tests"]
+
+
+#: Path costs that differ by rounding only are ties, so that the alignment does not depend on row order.
+COST_TIE = 1e-9
+
+
+def template(c: Cohort, n: int = 1500, length: int = 100) -> DataFrame:
+    """The cohort's consensus sequence, as stage three aligns to it."""
+    from pseudotrail.operators import alignment as al
+    return c.memo(f"template:{n}:{length}", lambda: cut_lineage(
+        al.consensus_sequence(sequences(c, n, length)[0], tie=COST_TIE)))
+
+
+def aligned(c: Cohort, n: int = 1500, length: int = 100) -> DataFrame:
+    """Sampled cells on the shared pseudotime axis."""
+    from pseudotrail.operators import alignment as al
+    seqs, bins = sequences(c, n, length)
+    return c.memo(f"aligned:{n}:{length}", lambda: cut_lineage(
+        al.aligned_pseudotime(sampled(c, n), bins, seqs, template(c, n, length), tie=COST_TIE)))
+
+
+def aligned_time(c: Cohort, n: int = 1500, length: int = 100) -> DataFrame:
+    """Sampled cells with their aligned pseudotime t."""
+    return aligned(c, n, length).withColumnRenamed("pseudotime", "t").select("trajectory", "subject", "cell_id", "t")

@@ -193,6 +193,12 @@ def adjusted_stage_effects(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
+def trajectory_gene_report(spark: SparkSession, root: str) -> DataFrame:
+    """Change, peak stage and fit of every variable or changing gene, from the stages' published tables."""
+    from pseudotrail.plans.stages import gene_report
+    return gene_report(spark, root)
+
+
 def _contrasts(c: Cohort) -> DataFrame:
     return c.memo("contrasts", lambda: cut_lineage(ct.pooled_stage_contrasts(d.bulk(c), d.universe(c), d.stages(c))))
 
@@ -304,6 +310,13 @@ def spline_fit(spark: SparkSession, root: str) -> DataFrame:
     return smo.spline_coefficients(d.fits(Cohort(spark, root)))
 
 
+def aligned_spline_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Spline coefficients of every gene on the cohort's aligned pseudotime."""
+    c = Cohort(spark, root)
+    sums, system = smo.spline_sums(d.aligned_time(c), d.usable_entries(c), d.universe(c))
+    return smo.spline_coefficients(smo.fit_genes(sums, system))
+
+
 def gene_curves(spark: SparkSession, root: str) -> DataFrame:
     """Each gene's spline on a 100-point grid."""
     return smo.gene_curves(d.fits(Cohort(spark, root)))

@@ -8,39 +8,39 @@ table and readers take the latest complete one, so a rerun also replaces what it
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pseudotrail.operators import cohort as co
 from pseudotrail.plans import derived as d
 from pseudotrail.session import work_dir
 from pseudotrail.sources.tables import Cohort
 
-VERSIONS = "version string, published_at long"
+VERSIONS = "version string, published_at long, kind string"
 
 
 def publish(df: DataFrame, path: str, partition: str = "trajectory") -> None:
     """Write ``df`` as a new version of the table at ``path``, partitioned by ``partition``.
 
-    The version is listed once its files are complete. Earlier versions stay, so running readers can
+    The version is listed with its schema once its files are complete. Earlier versions stay, so running readers can
     finish; the owner of the folder decides when to delete them.
     """
     version = uuid.uuid4().hex
     df.write.partitionBy(partition).parquet(f"{path}/{version}")
-    (df.sparkSession.createDataFrame([(version, time.time_ns())], VERSIONS).coalesce(1)
+    (df.sparkSession.createDataFrame([(version, time.time_ns(), df.schema.json())], VERSIONS).coalesce(1)
      .write.mode("append").parquet(f"{path}/versions"))
 
 
-def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read the latest version written by :func:`publish` with ``like``'s schema and column order.
-
-    The schema is given explicitly, so an empty table (no data files) reads back as empty.
-    """
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version written by :func:`publish`, also when it has no rows and so no data files."""
     latest = spark.read.schema(VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("published_at")).first()
-    return spark.read.schema(like.schema).parquet(f"{path}/{latest.version}").select(*like.columns)
+    schema = T.StructType.fromJson(json.loads(latest.kind))
+    return spark.read.schema(schema).parquet(f"{path}/{latest.version}").select(*schema.names)
 
 
 def output_dir(spark: SparkSession, job: str, root: str) -> str:
@@ -71,7 +71,7 @@ def prepare_trajectory(spark: SparkSession, root: str, out: str | None = None, n
     publish(tables["pseudobulk"], f"{out}/pseudobulk")
     publish(tables["hvg"], f"{out}/hvg")
     publish(tables["bulk"], f"{out}/bulk")
-    return read_published(spark, f"{out}/bulk", tables["bulk"]).select(
+    return read_published(spark, f"{out}/bulk").select(
         "trajectory", "subject", "stage_idx", "cell_type", "gene", "value")
 
 
@@ -87,7 +87,7 @@ def differential_expression_job(spark: SparkSession, root: str, out: str | None
     tables = d.expression_tests(c)
     publish(tables["table"], f"{out}/table")
     publish(tables["hits"], f"{out}/hits")
-    return read_published(spark, f"{out}/table", tables["table"])
+    return read_published(spark, f"{out}/table")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -95,15 +95,19 @@ def differential_expression_job(spark: SparkSession, root: str, out: str | None
 # ---------------------------------------------------------------------------------------------
 
 
-def smoothing_panel(c: Cohort, gene_source: str = "all", n_top: int = 5000, markers=()) -> DataFrame:
-    """The genes to smooth per trajectory: all genes, stage one's variable genes, stage two's hits or listed genes."""
+def smoothing_panel(c: Cohort, gene_source: str = "all", n_top: int = 5000, markers=(), variable: DataFrame | None = None,
+                    hits: DataFrame | None = None) -> DataFrame:
+    """The genes to smooth per trajectory: all genes, stage one's variable genes, stage two's hits or listed genes.
+
+    ``variable`` and ``hits``: tables that those stages have published; worked out anew when not given.
+    """
     from pseudotrail.sources import gene_lists as gl
     if gene_source == "all":
         return d.universe(c).select("trajectory", "gene")
     if gene_source == "hvg":
-        return d.variable_genes(c, n_top).select("trajectory", "gene")
+        return (variable or d.variable_genes(c, n_top)).select("trajectory", "gene")
     if gene_source == "de":
-        return d.expression_tests(c)["hits"].select("trajectory", "gene").distinct()
+        return (hits or d.expression_tests(c)["hits"]).select("trajectory", "gene").distinct()
     if gene_source == "list":
         measured = d.bulk_all(c).select("trajectory", "gene").distinct()
         return gl.gene_panel(c.trajectories, gl.gene_list_genes(c.list_lines), measured, markers)
@@ -112,23 +116,21 @@ def smoothing_panel(c: Cohort, gene_source: str = "all", n_top: int = 5000, mark
 
 def align_and_smooth(c: Cohort, panel: DataFrame, n: int = 1500, length: int = 100) -> dict[str, DataFrame]:
     """Stage three: downsample, align subjects, then smooth the panel genes on aligned pseudotime."""
-    from pseudotrail.operators import alignment as al
     from pseudotrail.operators import smoothing as smo
     from pseudotrail.session import cut_lineage
-    seqs, bins = d.sequences(c, n, length)
-    template = cut_lineage(al.consensus_sequence(seqs))
-    aligned = cut_lineage(al.aligned_pseudotime(d.sampled(c, n), bins, seqs, template))
-    cells_t = aligned.select("trajectory", "subject", "cell_id", F.col("pseudotime").alias("t"))
+    cells_t = d.aligned_time(c, n, length)
     genes = cut_lineage(panel.select("trajectory", "gene").distinct())
-    sums, system = smo.spline_sums(cells_t, d.usable_entries(c), genes)
+    # Only counts of panel genes are shuffled.
+    entries = co.cell_entries(c.umi_counts, genes.select("gene").distinct())
+    sums, system = smo.spline_sums(cells_t, entries, genes)
     fits = cut_lineage(smo.fit_genes(sums, system))
     return {
-        "aligned": aligned,
-        "template": template,
+        "aligned": d.aligned(c, n, length),
+        "template": d.template(c, n, length),
         "curves": smo.gene_curves(fits),
-        "summary": smo.curve_summary(cells_t, d.usable_entries(c), genes),
+        "summary": smo.curve_summary(cells_t, entries, genes),
         "scores": fits.select("trajectory", "gene", "gcv", "edf").join(
-            smo.mutual_information(cells_t, d.usable_entries(c), genes), ["trajectory", "gene"]),
+            smo.mutual_information(cells_t, entries, genes), ["trajectory", "gene"]),
     }
 
 
@@ -139,7 +141,7 @@ def align_and_smooth_job(spark: SparkSession, root: str, gene_source: str = "all
     tables = align_and_smooth(c, smoothing_panel(c, gene_source))
     for name in ("aligned", "template", "curves", "summary", "scores"):
         publish(tables[name], f"{out}/{name}")
-    return read_published(spark, f"{out}/scores", tables["scores"])
+    return read_published(spark, f"{out}/scores")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -181,7 +183,7 @@ def report_tables_job(spark: SparkSession, root: str, out: str | None = None) ->
     tables = report(c, smooth["curves"], smooth["scores"], d.variable_genes(c))
     for name, df in tables.items():
         publish(df, f"{out}/{name}")
-    return read_published(spark, f"{out}/programs", tables["programs"])
+    return read_published(spark, f"{out}/programs")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -204,14 +206,15 @@ def run_all(spark: SparkSession, root: str, gene_source: str = "all", out: str |
         stored = {}
         for name, df in tables.items():
             publish(df, f"{out}/{stage}/{name}")
-            stored[name] = published[f"{stage}/{name}"] = read_published(spark, f"{out}/{stage}/{name}", df)
+            stored[name] = published[f"{stage}/{name}"] = read_published(spark, f"{out}/{stage}/{name}")
         return stored
 
     first = prepare(c, n_top=n_top)
     prepared = store("prepare", {name: first[name] for name in ("scored", "pseudobulk", "hvg")})
     tests = d.expression_tests(c)
-    store("test", {name: tests[name] for name in ("table", "hits")})
-    smooth = store("smooth", align_and_smooth(c, smoothing_panel(c, gene_source, n_top=n_top)))
+    tested = store("test", {name: tests[name] for name in ("table", "hits")})
+    panel = smoothing_panel(c, gene_source, variable=prepared["hvg"], hits=tested["hits"])
+    smooth = store("smooth", align_and_smooth(c, panel))
     store("report", report(c, smooth["curves"], smooth["scores"], prepared["hvg"]))
     counts = [df.groupBy("trajectory").count().select("trajectory", F.lit(name).alias("table"), F.col("count").alias("rows"))
               for name, df in published.items()]
@@ -219,3 +222,45 @@ def run_all(spark: SparkSession, root: str, gene_source: str = "all", out: str |
     for df in counts[1:]:
         result = result.unionByName(df)
     return result
+
+
+def gene_report(spark: SparkSession, root: str, out: str | None = None, n_top: int = 300) -> DataFrame:
+    """Per variable or changing gene: how much it changes, at which stage it peaks and how well its curve fits.
+
+    Stages one and two publish variable genes and stage contrasts; stage three takes its panel from those tables
+    and publishes aligned cells, curves and scores; the report is put together from what was published.
+    """
+    from pseudotrail.operators import contrasts as ct
+    from pseudotrail.operators import smoothing as smo
+    from pseudotrail.operators import variable_genes as vg
+    from pseudotrail.session import cut_lineage
+    c = Cohort(spark, root)
+    out = out or output_dir(spark, "gene_report", root)
+    key = ["trajectory", "gene"]
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        publish(table, f"{out}/{name}")
+        return read_published(spark, f"{out}/{name}")
+
+    variable = store("variable_genes", vg.recurrent_genes(vg.merge_ranks(vg.variance_ranks(d.tentries(c), d.tcells(c)), n_top)))
+    contrasts = ct.pooled_stage_contrasts(d.bulk(c), d.universe(c), d.stages(c))
+    tests = store("tests", cut_lineage(ct.bh_adjust(contrasts, ["trajectory", "coef"])))
+    hits = store("hits", ct.significant_genes(tests))
+
+    panel = cut_lineage(variable.select(*key).union(hits.select(*key)).distinct())
+    aligned = store("aligned", d.aligned(c))
+    cells_t = aligned.select("trajectory", "subject", "cell_id", F.col("pseudotime").alias("t"))
+    entries = co.cell_entries(c.umi_counts, panel.select("gene").distinct())
+    fits = cut_lineage(smo.fit_genes(*smo.spline_sums(cells_t, entries, panel)))
+    scores = store("scores", fits.select(*key, "gcv", "edf"))
+    curves = store("curves", smo.gene_curves(fits))
+
+    stage = F.substring_index("coef", "_", -1).cast("int")
+    largest = tests.where("log_fc IS NOT NULL").groupBy(*key).agg(
+        F.min_by(F.struct("coef", "log_fc", "adj_p"), F.struct(-F.abs("log_fc"), stage)).alias("test"))
+    peaks = curves.groupBy(*key).agg(F.min_by(F.struct("grid_idx", "x"), F.struct(-F.col("y"), "grid_idx")).alias("peak"))
+    fitted = scores.where("gcv IS NOT NULL").join(peaks, key).select(*key, "gcv", "peak.grid_idx", F.col("peak.x").alias("peak_x"))
+    segments = co.stage_segments(d.stages(c)).select("trajectory", "grid_idx", F.col("cell_type").alias("peak_stage"))
+    fitted = fitted.join(F.broadcast(segments), ["trajectory", "grid_idx"])
+    return (panel.join(variable, key, "left").join(largest, key, "left").join(fitted, key, "left")
+            .select(*key, "rank", "batches", "test.coef", "test.log_fc", "test.adj_p", "gcv", "peak_x", "peak_stage"))

@@ -20,7 +20,7 @@ def test_rerun_replaces_trajectories_that_become_empty(spark):
     rows = spark.createDataFrame([("A_B", 1), ("B_C", 2)], "trajectory string, n long")
     for kept in (rows, rows.where("n = 2"), rows.where("n = 3")):
         publish(kept, path)
-        assert sorted(read_published(spark, path, rows).collect()) == sorted(kept.collect())
+        assert sorted(read_published(spark, path).collect()) == sorted(kept.collect())
 
 
 def test_dependent_stage_column_is_left_out(spark):
