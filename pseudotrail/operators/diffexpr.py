@@ -362,31 +362,80 @@ def precision_weights(cpm: DataFrame, factors: DataFrame, stages: DataFrame, spa
                           (1.0 / F.pow(F.greatest(F.col("trend"), F.lit(1e-8)), 4)).alias("weight"))
 
 
+def _block_products(data: DataFrame, n_coef: int) -> DataFrame:
+    """Sums from which each gene's likelihood follows for any correlation.
+
+    With v the weighted design columns and y: ``products`` holds sum v_i v_j for i <= j, then for each block size
+    from 1 the sum over blocks of (sum v_i)(sum v_j); ``blocks`` the number of blocks of each size.
+    """
+    weight = F.sqrt("w")
+    columns = [weight, *(F.when(F.col("stage_idx") == j, weight).otherwise(0.0) for j in range(2, n_coef + 1)), weight * F.col("y")]
+    pairs = [(i, j) for i in range(n_coef + 1) for j in range(i, n_coef + 1)]
+    blocks = (data.select("trajectory", "gene", "subject", *(column.alias(f"v{i}") for i, column in enumerate(columns)))
+              .groupBy("trajectory", "gene", "subject").agg(
+                  F.count("*").alias("m"), *(F.sum(f"v{i}").alias(f"s{i}") for i in range(n_coef + 1)),
+                  *(F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"q{i}_{j}") for i, j in pairs)))
+    # A subject has one sample of each stage at most, so there are no more block sizes than stages.
+    of_size = lambda value: [F.sum(F.when(F.col("m") == size, value).otherwise(0.0)) for size in range(1, n_coef + 1)]
+    return blocks.groupBy("trajectory", "gene").agg(
+        F.array(*(entry for i, j in pairs for entry in (F.sum(f"q{i}_{j}"), *of_size(F.col(f"s{i}") * F.col(f"s{j}"))))).alias("products"),
+        F.array(*of_size(F.lit(1.0))).alias("blocks"))
+
+
+def restricted_correlation(total: np.ndarray, by_size: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The within-block correlation that maximises each gene's restricted likelihood.
+
+    ``total``: cross products of design and y (gene, column, column); ``by_size``: products of block sums for each
+    block size; ``blocks``: their number. NaN where no block has two samples or no degree of freedom is left.
+    """
+    genes, sizes = np.arange(len(total)), np.arange(1, blocks.shape[1] + 1)
+    estimable = solve_equations(total.copy(), np.ones((len(total), total.shape[1] - 1), bool))
+    free = (blocks * sizes).sum(axis=1) - estimable.sum(axis=1)
+    both = estimable[:, :, None] & estimable[:, None, :]
+    unit = np.eye(estimable.shape[1]) * ~estimable[:, :, None]
+
+    def misfit(rho: np.ndarray) -> np.ndarray:
+        """Minus twice the restricted log-likelihood, the variance profiled out."""
+        scale = np.where(blocks > 0, 1 + (sizes - 1) * rho[:, None], 1.0)
+        share = rho[:, None] / scale
+        m = (total - np.einsum("gs,gsij->gij", share, by_size)) / (1 - rho)[:, None, None]
+        design, with_y = np.where(both, m[:, :-1, :-1], 0) + unit, np.where(estimable, m[:, :-1, -1], 0)
+        rest = m[:, -1, -1] - (with_y * np.linalg.solve(design, with_y[:, :, None])[:, :, 0]).sum(axis=1)
+        spread = (blocks * ((sizes - 1) * np.log(1 - rho)[:, None] + np.log(scale))).sum(axis=1)
+        return free * np.log(np.maximum(rest, 1e-300)) + spread + np.linalg.slogdet(design)[1]
+
+    largest = np.where(blocks > 0, sizes, 1).max(axis=1)
+    known = (largest > 1) & (free > 0) & (blocks.sum(axis=1) > 1)
+    low, high = np.where(known, -0.99 / np.maximum(largest - 1, 1), -0.5), np.full(len(total), 0.99)
+    for points in (41, *[9] * 8):       # ever narrower grids around the best point
+        grid = np.linspace(low, high, points)
+        best = np.argmin([misfit(rho) for rho in grid], axis=0)
+        low, high = grid[np.maximum(best - 1, 0), genes], grid[np.minimum(best + 1, points - 1), genes]
+    return np.where(known, grid[best, genes], np.nan)
+
+
 def block_correlation(weighted: DataFrame, stages: DataFrame, trim: float = 0.15) -> DataFrame:
     """Within-subject correlation per gene and a consensus per trajectory.
 
-    Per gene, the intraclass correlation of the weighted residuals of a per-gene fit across subject
-    blocks (one-way ANOVA moment estimator), clipped to (-0.99, 0.99); the consensus is
-    tanh of the ``trim``-trimmed mean of atanh(rho) over genes, 0 when every block has one sample.
+    Per gene, the correlation between samples of a subject that maximises the restricted likelihood of the
+    weighted stage model, which allows for the fitted stage effects; the consensus is tanh of the
+    ``trim``-trimmed mean of atanh(rho) over genes, 0 when every subject has one sample.
     Columns: trajectory, gene, rho, consensus.
     """
+    n_coef = stages.agg(F.max("n_stages")).first()[0]
+    upper = np.triu_indices(n_coef + 1)
+
+    def search(batches):
+        for pdf in batches:
+            products = np.array(pdf["products"].tolist()).reshape(len(pdf), len(upper[0]), n_coef + 1)
+            full = np.zeros((len(pdf), n_coef + 1, n_coef + 1, n_coef + 1))
+            full[:, :, upper[0], upper[1]] = full[:, :, upper[1], upper[0]] = products.transpose(0, 2, 1)
+            rho = restricted_correlation(full[:, 0], full[:, 1:], np.array(pdf["blocks"].tolist())) if len(pdf) else []
+            yield pdf[["trajectory", "gene"]].assign(rho=rho)
+
     data = weighted.select("trajectory", "gene", "subject", "stage_idx", "y", F.col("weight").alias("w"))
-    fit = cut_lineage(linear_fit(data, stages, rho=0.0))
-    res = fitted_values(data, fit).withColumn("r", F.sqrt("w") * (F.col("y") - F.col("mu")))
-    blocks = res.groupBy("trajectory", "gene", "subject").agg(
-        F.count(F.lit(1)).alias("m"), F.sum("r").alias("sr"), F.sum(F.col("r") * F.col("r")).alias("srr"))
-    g = blocks.groupBy("trajectory", "gene").agg(
-        F.sum("m").alias("n"), F.count(F.lit(1)).alias("b"), F.sum("sr").alias("sr"), F.sum("srr").alias("srr"),
-        F.sum(F.col("sr") * F.col("sr") / F.col("m")).alias("between"), F.sum(F.col("m") * F.col("m")).alias("m2"))
-    ssb = F.col("between") - F.col("sr") * F.col("sr") / F.col("n")
-    ssw = F.col("srr") - F.col("between")
-    msb = ssb / (F.col("b") - 1)
-    msw = ssw / (F.col("n") - F.col("b"))
-    m0 = (F.col("n") - F.col("m2") / F.col("n")) / (F.col("b") - 1)
-    icc = (msb - msw) / (msb + (m0 - 1) * msw)
-    ok = (F.col("b") > 1) & (F.col("n") > F.col("b")) & ((msb + (m0 - 1) * msw) != 0)
-    rho = cut_lineage(g.select("trajectory", "gene",
-                               F.when(ok, F.least(F.greatest(icc, F.lit(-0.99)), F.lit(0.99))).alias("rho")))
+    rho = cut_lineage(_block_products(data, n_coef).mapInPandas(search, "trajectory string, gene string, rho double")
+                      .withColumn("rho", F.nanvl("rho", F.lit(None))))
     z = rho.where(F.col("rho").isNotNull()).withColumn("z", F.atanh("rho"))
     bounds = z.groupBy("trajectory").agg(F.percentile_approx("z", [trim, 1 - trim], 10_000).alias("_q"))
     cons = (z.join(F.broadcast(bounds), "trajectory")
