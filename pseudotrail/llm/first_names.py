@@ -67,4 +67,8 @@ FIRST_NAMES = {gender: tuple(names.split()) for gender, names in {
     "male, Greek": """
         Αθανάσιος Αλέξανδρος Ανδρέας Αντώνης Βασίλης Γεώργιος Γιάννης Γιώργος Δημήτρης Δημήτριος Ευάγγελος Ηλίας Ιωάννης Κώστας
         Κωνσταντίνος Μιχάλης Νίκος Νικόλαος Παναγιώτης Σπύρος Χρήστος""",
+    "female, South Asian": "Ananya Anjali Deepika Divya Kavita Lakshmi Meera Neha Nisha Pooja Priyanka Shreya Sunita Swati",
+    "male, South Asian": "Amit Anil Arjun Ashok Deepak Manoj Rahul Rohan Sandeep Sanjay Sunil Suresh Vijay Vikram",
+    "female, East Asian": "Akiko Haruka Hyejin Jing Keiko Mei Naoko Sakura Soojin Xiaoli Yoko Yuki",
+    "male, East Asian": "Akira Hao Hiroshi Jinwoo Kenji Minho Ming Satoshi Takashi Takeshi Wei Zhiwei",
 }.items()}

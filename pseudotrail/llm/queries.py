@@ -86,9 +86,9 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
-def replace_personal_data(spark: SparkSession, folder: str, key: str = "surrogates of the corpus") -> DataFrame:
+def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data and secrets replaced, and the surrogates put in."""
-    docs = surrogates.anonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
+    docs = surrogates.anonymise(_table(spark, folder, "documents").select("doc_id", "text"), surrogates.run_key())
     return docs.select("doc_id", "text", F.col("entities.kind").alias("kinds"),
                        F.col("entities.surrogate").alias("surrogates"))
 

@@ -1,12 +1,15 @@
 """Replacement of personal data and secrets by keyed surrogates of the same kind.
 
 Detected entities are e-mail addresses, phone, card and account numbers, IP addresses, access keys,
-passwords, tokens and personal names. A surrogate keeps the entity's format: digits stay digits, letters keep
+passwords, tokens and personal names; a surname once found is replaced wherever the text has it. A surrogate keeps the entity's format: digits stay digits, letters keep
 their case and script, a card number keeps its check digit's validity, a first name keeps its
 gender. Each format has a keyed permutation of all values it allows, so equal entities get equal
 surrogates everywhere (coreference) and different entities get different ones, without a table of
 entities that would grow with the corpus. `collisions` checks this on the entities of a run.
 
+Whoever knows the key can undo the replacement, so it comes from the caller and stands nowhere else;
+`run_key` gives one for a run whose surrogates need not match those of other runs.
+
 Defined cases: a null text stays null; texts without entities stay as they are; repeated rows get
 equal results; other columns are kept.
 """
@@ -14,8 +17,11 @@ equal results; other columns are kept.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import secrets
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import pyarrow as pa
@@ -41,18 +47,23 @@ PATTERNS = {
               r"(?P<quote>[\"'])?(?P<secret>(?(quote)(?:\\.|(?!(?P=quote))[^\\\n])+(?=(?P=quote))"
               r"|(?=\S{8}|(?=\S*\d)\S{4})\S*\w))",
     "email": r"(?<![\w.+-])(?P<email>[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})",
+    "token": r"(?:\b(?i:bearer)\s+|\b(?:[spr]k_(?:live|test)_|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-))(?P<token>[\w.~+/-]{15,}\w=*)",
     "access_key": r"\b(?:AKIA|ASIA)(?P<access_key>[A-Z0-9]{16})\b",
     "ip": r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
+    "ipv6": r"(?<![\w:])(?=[a-fA-F:]*\d)(?=[\da-fA-F:]*::|(?:[\da-fA-F]+:){7})(?P<ipv6>(?:[\da-fA-F]{0,4}:){2,7}[\da-fA-F]{1,4})(?![\w:])",
+    "account": r"\b[A-Z]{2}(?P<account>\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?)(?!\w)",
     "phone": r"(?<![\w+])(?P<country>\+\d{1,3}[ .-]?)?(?P<phone>\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]\d{2,4}){1,3}"
-             r"|\d{3}-\d{3}-\d{4}|(?(country)\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?!)))(?!\w)",
+             r"|\d{3}([ .-])\d{3}\3\d{4}|0\d{2,4}[ /-]\d{5,9}|(?(country)\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?!)))(?!\w)",
     "national_id": r"(?<![\w-])(?P<national_id>\d{3}-\d{2}-\d{4})(?![\w-])",
-    "card": r"(?<![\w.-])(?P<card>\d{4}([ -]?)\d{4}\2\d{4}\2\d{1,7})(?![\w-])",
+    "card": r"(?<![\w.-])(?P<card>\d{4}([ -]?)(?:\d{4}\2\d{4}\2\d{1,7}|\d{6}\2\d{5}))(?![\w-])",
     "name": rf"\b(?:(?P<title>{'|'.join(TITLES)})\.? )?(?:(?P<first>{_FIRST}) |(?(title)|(?!)))(?P<name>{_NAME})\b",
 }
 _COMPILED = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 
 #: Every entity of the kind holds one of these; most texts are passed over by this test alone.
-_HINTS = {"secret": ("=", ":"), "email": ("@",), "access_key": ("IA",), "ip": (".",), "phone": ("+", "(", "-"), "national_id": ("-",)}
+_HINTS = {"secret": ("=", ":"), "email": ("@",), "access_key": ("IA",), "ip": (".",), "national_id": ("-",), "ipv6": (":",),
+          "token": ("earer", "EARER", "k_live_", "k_test_", "gho_", "ghp_", "ghr_", "ghs_", "ghu_", "github_pat_", "glpat-", "xox")}
+_DIGIT = re.compile(r"\d")
 
 #: Characters that replace one another: digits, then letters by script, case and sound.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúàèìòùâêîôûäëïöü",
@@ -103,6 +114,13 @@ def _same_format(value: str, key: bytes) -> str:
     return "".join(chars)
 
 
+@lru_cache(maxsize=64)
+def _next_names(names: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """Each name's surrogate: the one behind it in an order that only the key gives."""
+    order = sorted(names, key=lambda name: hashlib.blake2b(name.encode(), key=key).digest())
+    return dict(zip(order, order[1:] + order[:1]))
+
+
 def _check_digit(digits: str) -> int:
     doubled = (int(d) * (2 - k % 2) for k, d in enumerate(reversed(digits)))
     return -sum(d // 10 + d % 10 for d in doubled) % 10
@@ -114,8 +132,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "ip":
         return ".".join(map(str, permute([int(part) for part in value.split(".")], [256] * 4, key)))
     if kind == "first":
-        names = next(names for names in FIRST_NAMES.values() if value in names)
-        return names[(names.index(value) + 1 + key[0] % (len(names) - 1)) % len(names)]
+        return _next_names(next(names for names in FIRST_NAMES.values() if value in names), key)[value]
+    if kind == "ipv6":
+        new = iter(permute([int(digit, 16) for digit in value if digit != ":"], [16] * (len(value) - value.count(":")), key))
+        return re.sub("[^:]", lambda _: _HEX[next(new)], value)
     if kind == "email":
         local, _, domain = value.lower().rpartition("@")
         domain, _, ending = domain.rpartition(".")
@@ -137,11 +157,16 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, s
     for kind, pattern in _COMPILED.items():
         if kind in _HINTS and not any(hint in rest for hint in _HINTS[kind]):
             continue
+        if kind in ("phone", "card", "account") and not _DIGIT.search(rest):
+            continue
         found = [(*match.span(group), group, match[group]) for match in pattern.finditer(rest)
                  for group in ("first", kind) if group in match.re.groupindex and match[group]]
         for start, end, _, _ in found:  # later kinds must not see what earlier ones have claimed
             rest = f"{rest[:start]}{chr(0) * (end - start)}{rest[end:]}"
         spans += found
+    if surnames := {value for _, _, kind, value in spans if kind == "name"}:
+        again = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(surnames, key=len, reverse=True)))})\b")
+        spans += [(*match.span(), "name", match[0]) for match in again.finditer(rest)]
     if not spans:
         return text, []
     parts, entities, at = [], [], 0
@@ -153,8 +178,18 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, s
     return "".join([*parts, text[at:]]), entities
 
 
+def run_key() -> str:
+    """The key named by the environment variable SURROGATE_KEY, or else a new one that is kept nowhere."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def anonymise(docs: DataFrame, key: str, text: str = "text", entities: str | None = "entities") -> DataFrame:
-    """``docs`` with surrogates in its text, and a list of what was replaced unless ``entities`` is None."""
+    """``docs`` with surrogates in its text, and a list of what was replaced unless ``entities`` is None.
+
+    ``docs`` must not have a column of that name.
+    """
+    if entities in docs.columns:
+        raise ValueError(f"the table has a column {entities!r}: give the list of entities another name")
     place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
