@@ -4,7 +4,8 @@ Every stage takes ``(spark, docs, folder)`` and returns a DataFrame; all but the
 of ``docs``. ``folder`` holds the other tables a stage needs.
 
 Rows with a null id or text: a null text fails the quality rules, so it leaves in the first stage; rows
-with a null or repeated id are judged each by its own text, and stay unless they are copies or leaks.
+with a null or repeated id are judged each by its own text, and stay unless they are copies or leaks. An
+empty table passes all stages, and other columns may have any name.
 """
 
 from __future__ import annotations
@@ -18,37 +19,49 @@ from pseudotrail.llm import decontamination, ngram_join, pieces, quality_rules,
 from pseudotrail.session import work_dir
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front of it if ``docs`` has such a column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs, into="_quality").where("_quality.kept").drop("_quality")
+    verdict = _free_name(docs, "quality")
+    return quality_rules.judge(docs, into=verdict).where(F.col(verdict)["kept"]).drop(verdict)
+
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number for each row, stored so that it stays the same however often it is read.
 
-def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number for each row, stored so that it stays the same however often it is read."""
-    path = f"{work_dir(spark, 'row_keys')}/docs"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    Also returns the name of the column that holds it.
+    """
+    row, path = _free_name(docs, "row"), f"{work_dir(spark, 'row_keys')}/docs"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), row
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document, by id, of each group of copies and near copies; null ids come last."""
-    rows = _with_row_keys(spark, docs)
-    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place"), "text")
-    firsts = ngram_join.similar_texts(ranked, id="place").where("place._row = class_id._row").select("place._row")
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    rows, row = _with_row_keys(spark, docs)
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("place"), "text")
+    firsts = ngram_join.similar_texts(ranked, id="place").where("place.row = class_id.row").select(F.col("place.row").alias(row))
+    return rows.join(firsts, row, "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    rows = _with_row_keys(spark, docs)
-    leaks = decontamination.find_items(rows, benchmark, id="_row").where("contaminated").select("_row")
-    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
+    rows, row = _with_row_keys(spark, docs)
+    leaks = decontamination.find_items(rows, benchmark, id=row).where("contaminated").select(row)
+    return rows.join(leaks, row, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data and secrets."""
-    replaced = surrogates.anonymise(docs, "surrogates of the corpus", entities=None)
+    replaced = surrogates.anonymise(docs, surrogates.run_key(), entities=None)
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
