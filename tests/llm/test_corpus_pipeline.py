@@ -9,7 +9,7 @@ import corpus_pipeline
 
 def prose(seed, words=120):
     draw = random.Random(seed)
-    common, rare = ["the", "of", "and", "to"], ["".join(draw.choice(["ka", "lo", "mi", "ter", "sun"]) for _ in range(3 + min(5, words // 1000))) for _ in range(300 + words)]
+    common, rare = ["the", "of", "and", "to"], ["".join(draw.choice(["ka", "lo", "mi", "ter", "sun"]) for _ in range(3 + (words > 1000))) for _ in range(300 + words)]
     return " ".join(draw.choice(common) if k % 4 == 0 else draw.choice(rare) for k in range(words))
 
 
