@@ -63,7 +63,8 @@ def with_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = (texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "bucket")
               .where(F.getbit(byte, (bit % 8).cast("int")) == 1))
-    return likely.select(texts.columns).join(wanted.hint("merge"), "id", "left_semi")
+    # Not a semi join: Spark would move that below the filter.
+    return likely.select(texts.columns).join(wanted.select("id").distinct().hint("merge"), "id")
 
 
 def kth_highest(values: DataFrame, k: int) -> float:
@@ -96,7 +97,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.85, seed: int
     """
     kind = docs.schema[id].dataType.simpleString()
     texts = docs.select(docs[id].alias("id"), docs[text].alias("text"))
-    imitated = ngram_counts(with_ids(texts, target.select(F.col("id").cast(kind)).distinct()), buckets)
+    imitated = ngram_counts(with_ids(texts, target.select(F.col("id").cast(kind).alias("id"))), buckets)
     every = ngram_counts(texts, buckets)
     ratio = np.log((imitated + 1) / (imitated.sum() + buckets)) - np.log((every + 1) / (every.sum() + buckets))
     ratio = ratio if imitated.any() else np.zeros(buckets)
