@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pseudotrail.functions.joins import spread_join
+from pseudotrail.functions.variance_prior import variance_prior
 from pseudotrail.operators.contrasts import bh_adjust
+from pseudotrail.operators.trend import interpolate, local_polynomial
 from pseudotrail.session import cut_lineage
 
 TOL = 1e-14
@@ -333,7 +335,7 @@ def precision_weights(cpm: DataFrame, factors: DataFrame, stages: DataFrame, spa
     Fit each gene with unit weights; smooth sqrt(residual sd) on the mean log count
     (mean log-CPM + mean log2(effective library + 1) - log2(1e6)) by a local linear trend with
     ``span``; each weight is trend(fitted log count)^-4, the trend held flat beyond its ends.
-    The trend is fitted at anchor points without robustness iterations. ``rho`` (trajectory, rho)
+    Three further passes keep outlying genes from bending the trend. ``rho`` (trajectory, rho)
     makes the fit block-correlated, as in the second pass of stage two.
     Columns: trajectory, gene, subject, stage_idx, y, count, weight.
     """
@@ -352,12 +354,10 @@ def precision_weights(cpm: DataFrame, factors: DataFrame, stages: DataFrame, spa
                       .where(F.col("sigma").isNotNull())
                       .select("trajectory", "gene", (F.col("amean") + F.col("mean_log_lib") - math.log2(1e6))
                               .alias("x"), F.sqrt("sigma").alias("y")))
-    from pseudotrail.operators.trend import interpolate, local_polynomial
-    fits, ranges = local_polynomial(pts, ["trajectory"], degree=1, span=span)
-    fits, ranges = cut_lineage(fits), cut_lineage(ranges)
+    trends = cut_lineage(local_polynomial(pts, ["trajectory"], degree=1, span=span, passes=3))
     mu = fitted_values(data, fit).join(eff, SAMPLE).withColumn(
         "x", F.col("mu") + F.col("log_lib") - math.log2(1e6))
-    located = interpolate(mu, ["trajectory"], "x", fits, ranges, out="trend")
+    located = interpolate(mu, ["trajectory"], "x", trends, out="trend")
     return located.select("trajectory", "gene", "subject", "stage_idx", "y", "count",
                           (1.0 / F.pow(F.greatest(F.col("trend"), F.lit(1e-8)), 4)).alias("weight"))
 
@@ -446,25 +446,14 @@ def block_correlation(weighted: DataFrame, stages: DataFrame, trim: float = 0.15
 
 
 def _prior(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Prior degrees of freedom, and a prior variance for each gene from a cubic trend on expression."""
-    from pseudotrail.functions.stats import digamma, trigamma, trigamma_inverse
-    good = ((pdf["sigma"] > 0) & (pdf["d"] > 0)).to_numpy()
-    d0 = s0 = np.nan
-    if good.any():
-        half = pdf["d"].to_numpy(dtype=float)[good] / 2
-        log_s2 = 2 * np.log(pdf["sigma"].to_numpy(dtype=float)[good]) - digamma(half) + np.log(half)
-        x = pdf["amean"].astype(float)
-        x = ((x - x.mean()) / (x.std() or 1.0)).fillna(0.0).to_numpy()
-        n = int(good.sum())
-        basis = np.vander(x, 1 + (n >= 3) + (n >= 6) + (n >= 30))
-        coef, _, rank, _ = np.linalg.lstsq(basis[good], log_s2, rcond=None)
-        residual = log_s2 - basis[good] @ coef
-        spread = (residual @ residual / (n - rank) if n > rank else 0.0) - trigamma(half).mean()
-        d0, s0 = math.inf, np.exp(basis @ coef)
-        if spread > 0:
-            d0 = 2 * trigamma_inverse(spread)
-            s0 = s0 * math.exp(float(digamma(np.array([d0 / 2]))[0]) - math.log(d0 / 2))
-    return pdf[["trajectory", "gene"]].assign(d0=d0, s0_sq=s0, sum_d=float(pdf["d"][good].sum()))
+    """Prior degrees of freedom and prior variance of each gene around a cubic trend on expression."""
+    x = pdf["amean"].astype(float)
+    x = ((x - x.mean()) / (x.std() or 1.0)).fillna(0.0).to_numpy()
+    s2, d = pdf["sigma"].to_numpy(float) ** 2, pdf["d"].to_numpy(float)
+    good = (s2 > 0) & (d > 0)
+    n = int(good.sum())
+    d0, s0 = variance_prior(s2, d, np.vander(x, 1 + (n >= 3) + (n >= 6) + (n >= 30)))
+    return pdf[["trajectory", "gene"]].assign(d0=d0, s0_sq=s0, sum_d=float(d[good].sum()))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -477,9 +466,9 @@ def moderated_t(fit: DataFrame, amean: DataFrame, proportion: float = 0.01) -> D
     """Empirical Bayes moderated t-statistics (Smyth 2004) per gene and coefficient.
 
     The prior (d0, s0^2) is estimated per trajectory from the residual variances by matching the
-    moments of log s^2 around a cubic trend on average expression, so s0^2 differs by gene; all genes
-    weigh the same (no robust mode). One task fits a trajectory: it gets one short row for each gene of
-    the genome. s~^2 = (d0 s0^2 + d s^2)/(d0 + d), t = beta / (u s~), two-sided p on
+    winsorised moments of log s^2 around a cubic trend on average expression, so s0^2 differs by gene;
+    genes that vary far more than the others get a smaller d0. One task fits a trajectory: it gets one
+    short row for each gene of the genome. s~^2 = (d0 s0^2 + d s^2)/(d0 + d), t = beta / (u s~), two-sided p on
     min(d + d0, sum of d) degrees of freedom. The log-odds use ``proportion`` of genes differing and a
     prior coefficient variance estimated from the genes with the largest |t|.
     Columns: trajectory, gene, coef, log_fc, ave_expr, t, p_value, log_odds, df_total.

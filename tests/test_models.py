@@ -54,13 +54,13 @@ def test_trend_neighbourhood_counts_points(spark):
     x = draw.exponential(1.0, 4000)
     y = np.sin(x) + draw.normal(0, 0.05, len(x))
     points = spark.createDataFrame(pd.DataFrame({"g": "a", "x": x, "y": y}))
-    fits = local_polynomial(points, ["g"], degree=1, span=0.5)[0].toPandas()
-    for row in fits[fits.k % 20 == 0].itertuples():
-        far = np.abs(x - row.a)
+    trend = local_polynomial(points, ["g"], degree=1, span=0.5).first()
+    for at, fit in list(zip(np.linspace(trend.x_lo, trend.x_hi, len(trend.fit)), trend.fit))[::20]:
+        far = np.abs(x - at)
         weight = np.clip(1 - (far / np.quantile(far, 0.5)) ** 3, 0, None) ** 3
         root = np.sqrt(weight)
-        exact = np.linalg.lstsq(np.column_stack([root, root * (x - row.a)]), root * y, rcond=None)[0][0]
-        assert abs(row.fit - exact) < 0.02
+        exact = np.linalg.lstsq(np.column_stack([root, root * (x - at)]), root * y, rcond=None)[0][0]
+        assert abs(fit - exact) < 1e-8
 
 
 def test_wide_file_may_have_any_number_of_columns(spark):
