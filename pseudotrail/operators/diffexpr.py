@@ -362,7 +362,7 @@ def precision_weights(cpm: DataFrame, factors: DataFrame, stages: DataFrame, spa
                           (1.0 / F.pow(F.greatest(F.col("trend"), F.lit(1e-8)), 4)).alias("weight"))
 
 
-def _block_products(data: DataFrame, n_coef: int) -> DataFrame:
+def block_products(data: DataFrame, n_coef: int) -> DataFrame:
     """Sums from which each gene's likelihood follows for any correlation.
 
     With v the weighted design columns and y: ``products`` holds sum v_i v_j for i <= j, then for each block size
@@ -382,6 +382,34 @@ def _block_products(data: DataFrame, n_coef: int) -> DataFrame:
         F.array(*of_size(F.lit(1.0))).alias("blocks"))
 
 
+def unpack_products(pdf: pd.DataFrame, n_coef: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whole cross products, those of block sums by block size, and the numbers of blocks."""
+    upper = np.triu_indices(n_coef + 1)
+    products = np.array(pdf["products"].tolist()).reshape(len(pdf), len(upper[0]), n_coef + 1)
+    full = np.zeros((len(pdf), n_coef + 1, n_coef + 1, n_coef + 1))
+    full[:, :, upper[0], upper[1]] = full[:, :, upper[1], upper[0]] = products.transpose(0, 2, 1)
+    return full[:, 0], full[:, 1:], np.array(pdf["blocks"].tolist())
+
+
+def restricted_misfit(total: np.ndarray, by_size: np.ndarray, blocks: np.ndarray, estimable: np.ndarray,
+                      rho: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minus twice each gene's restricted log-likelihood at ``rho``, the variance profiled out.
+
+    Also returns the residual sum of squares and the coefficients, 0 for those that can't be estimated.
+    """
+    sizes = np.arange(1, blocks.shape[1] + 1)
+    both = estimable[:, :, None] & estimable[:, None, :]
+    scale = np.where(blocks > 0, 1 + (sizes - 1) * rho[:, None], 1.0)
+    m = (total - np.einsum("gs,gsij->gij", rho[:, None] / scale, by_size)) / (1 - rho)[:, None, None]
+    design = np.where(both, m[:, :-1, :-1], 0) + np.eye(estimable.shape[1]) * ~estimable[:, :, None]
+    with_y = np.where(estimable, m[:, :-1, -1], 0)
+    beta = np.linalg.solve(design, with_y[:, :, None])[:, :, 0]
+    rest = m[:, -1, -1] - (with_y * beta).sum(axis=1)
+    spread = (blocks * ((sizes - 1) * np.log(1 - rho)[:, None] + np.log(scale))).sum(axis=1)
+    free = (blocks * sizes).sum(axis=1) - estimable.sum(axis=1)
+    return free * np.log(np.maximum(rest, 1e-300)) + spread + np.linalg.slogdet(design)[1], rest, beta
+
+
 def restricted_correlation(total: np.ndarray, by_size: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     """The within-block correlation that maximises each gene's restricted likelihood.
 
@@ -391,19 +419,7 @@ def restricted_correlation(total: np.ndarray, by_size: np.ndarray, blocks: np.nd
     genes, sizes = np.arange(len(total)), np.arange(1, blocks.shape[1] + 1)
     estimable = solve_equations(total.copy(), np.ones((len(total), total.shape[1] - 1), bool))
     free = (blocks * sizes).sum(axis=1) - estimable.sum(axis=1)
-    both = estimable[:, :, None] & estimable[:, None, :]
-    unit = np.eye(estimable.shape[1]) * ~estimable[:, :, None]
-
-    def misfit(rho: np.ndarray) -> np.ndarray:
-        """Minus twice the restricted log-likelihood, the variance profiled out."""
-        scale = np.where(blocks > 0, 1 + (sizes - 1) * rho[:, None], 1.0)
-        share = rho[:, None] / scale
-        m = (total - np.einsum("gs,gsij->gij", share, by_size)) / (1 - rho)[:, None, None]
-        design, with_y = np.where(both, m[:, :-1, :-1], 0) + unit, np.where(estimable, m[:, :-1, -1], 0)
-        rest = m[:, -1, -1] - (with_y * np.linalg.solve(design, with_y[:, :, None])[:, :, 0]).sum(axis=1)
-        spread = (blocks * ((sizes - 1) * np.log(1 - rho)[:, None] + np.log(scale))).sum(axis=1)
-        return free * np.log(np.maximum(rest, 1e-300)) + spread + np.linalg.slogdet(design)[1]
-
+    misfit = lambda rho: restricted_misfit(total, by_size, blocks, estimable, rho)[0]
     largest = np.where(blocks > 0, sizes, 1).max(axis=1)
     known = (largest > 1) & (free > 0) & (blocks.sum(axis=1) > 1)
     low, high = np.where(known, -0.99 / np.maximum(largest - 1, 1), -0.5), np.full(len(total), 0.99)
@@ -423,18 +439,14 @@ def block_correlation(weighted: DataFrame, stages: DataFrame, trim: float = 0.15
     Columns: trajectory, gene, rho, consensus.
     """
     n_coef = stages.agg(F.max("n_stages")).first()[0]
-    upper = np.triu_indices(n_coef + 1)
 
     def search(batches):
         for pdf in batches:
-            products = np.array(pdf["products"].tolist()).reshape(len(pdf), len(upper[0]), n_coef + 1)
-            full = np.zeros((len(pdf), n_coef + 1, n_coef + 1, n_coef + 1))
-            full[:, :, upper[0], upper[1]] = full[:, :, upper[1], upper[0]] = products.transpose(0, 2, 1)
-            rho = restricted_correlation(full[:, 0], full[:, 1:], np.array(pdf["blocks"].tolist())) if len(pdf) else []
+            rho = restricted_correlation(*unpack_products(pdf, n_coef)) if len(pdf) else []
             yield pdf[["trajectory", "gene"]].assign(rho=rho)
 
     data = weighted.select("trajectory", "gene", "subject", "stage_idx", "y", F.col("weight").alias("w"))
-    rho = cut_lineage(_block_products(data, n_coef).mapInPandas(search, "trajectory string, gene string, rho double")
+    rho = cut_lineage(block_products(data, n_coef).mapInPandas(search, "trajectory string, gene string, rho double")
                       .withColumn("rho", F.nanvl("rho", F.lit(None))))
     z = rho.where(F.col("rho").isNotNull()).withColumn("z", F.atanh("rho"))
     bounds = z.groupBy("trajectory").agg(F.percentile_approx("z", [trim, 1 - trim], 10_000).alias("_q"))

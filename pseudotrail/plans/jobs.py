@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pseudotrail.operators import adjusted as ad
 from pseudotrail.operators import cohort as co
 from pseudotrail.operators import alignment as al
+from pseudotrail.operators import cell_levels as cl
 from pseudotrail.operators import contrasts as ct
 from pseudotrail.operators import diffexpr as dx
 from pseudotrail.operators import enrichment as en
@@ -21,8 +22,9 @@ from pseudotrail.operators import smoothing as smo
 from pseudotrail.operators import subjects as sj
 from pseudotrail.operators import summaries as sm
 from pseudotrail.operators import variable_genes as vg
+from pseudotrail.operators import variance_parts as vp
 from pseudotrail.plans import derived as d
-from pseudotrail.session import cut_lineage
+from pseudotrail.session import cut_lineage, work_dir
 from pseudotrail.sources import gene_lists as gl
 from pseudotrail.sources import ingest as ig
 from pseudotrail.sources import wide_matrix as wm
@@ -574,6 +576,37 @@ def top_table(spark: SparkSession, root: str) -> DataFrame:
     return d.expression_tests(Cohort(spark, root))["table"]
 
 
+def variance_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each gene's variation between samples comes from the stage, the subject, or neither."""
+    c = Cohort(spark, root)
+    return vp.variance_sources(d.logcpm(c), d.stages(c))
+
+
+# ---------------------------------------------------------------------------------------------
+# Levels in single cells
+# ---------------------------------------------------------------------------------------------
+
+
+def fate_driver_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Genes that rise or fall with a cell's chance of reaching the last stage, and whether subjects agree."""
+    c = Cohort(spark, root)
+    return cl.fate_drivers(cl.cell_shares(d.usable_entries(c)), d.scored(c), c.fate_states, d.stages(c))
+
+
+def stage_marker_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Rank-sum tests of each later stage's cells against the first's; listed genes also go to gene-list files."""
+    c = Cohort(spark, root)
+    markers = cut_lineage(cl.stage_markers(cl.cell_shares(d.usable_entries(c)), d.tcells(c)))
+    gl.write_gene_lists(markers.where("listed"), d.stages(c), work_dir(spark, "stage_marker_lists"))
+    return markers
+
+
+def gene_set_activity(spark: SparkSession, root: str) -> DataFrame:
+    """How active each gene set is in the cells of every stage, and in how many subjects it rises."""
+    c = Cohort(spark, root)
+    return cl.gene_set_activity(cl.cell_shares(d.usable_entries(c)), d.tcells(c), c.gene_sets)
+
+
 # ---------------------------------------------------------------------------------------------
 # Pipeline stages
 # ---------------------------------------------------------------------------------------------
