@@ -73,6 +73,28 @@ SENTENCES = {
     27: "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted",
     28: "This is free and unencumbered software released into the public domain",
+    29: "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions",
+    30: "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, '
+        "execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties "
+        "to whom the Software is furnished to do so, all subject to the following",
+    31: "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    32: "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+        "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    # Headings of whole licence texts.
+    40: "Apache License Version 2.0, January 2004",
+    41: "GNU General Public License Version 2, June 1991",
+    42: "GNU General Public License Version 3, 29 June 2007",
+    43: "GNU Lesser General Public License Version 2.1, February 1999",
+    44: "GNU Lesser General Public License Version 3, 29 June 2007",
+    45: "GNU Affero General Public License Version 3, 19 November 2007",
+    46: "Mozilla Public License Version 2.0",
+    47: "Eclipse Public License - v 2.0",
+    48: "European Union Public Licence v. 1.2",
+    49: "The Artistic License 2.0",
+    50: "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
 }
 
 #: Licence and the identifiers that must follow one another.
@@ -85,6 +107,10 @@ RULES = (
     ("GPL-2.0-or-later", (17,)), ("GPL-2.0", (18,)), ("GPL-2.0", (19,)), ("LGPL-2.1-or-later", (20,)),
     ("LGPL-3.0-or-later", (21,)), ("LGPL-3.0-or-later", (22,)), ("AGPL-3.0-or-later", (23,)), ("MPL-2.0", (24,)),
     ("ISC", (25,)), ("ISC", (26,)), ("0BSD", (27,)), ("Unlicense", (28,)),
+    ("Zlib", (29,)), ("BSL-1.0", (30,)), ("EPL-2.0", (31,)), ("EPL-1.0", (32,)),
+    ("Apache-2.0", (40,)), ("GPL-2.0", (41,)), ("GPL-3.0", (42,)), ("LGPL-2.1", (43,)), ("LGPL-3.0", (44,)),
+    ("AGPL-3.0", (45,)), ("MPL-2.0", (46,)), ("EPL-2.0", (47,)), ("EUPL-1.2", (48,)), ("Artistic-2.0", (49,)),
+    ("Apache-2.0", (50,)),
 )
 
 #: How notices of one line begin, and what they then call each licence.
@@ -104,6 +130,10 @@ NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0", "the AGPLv3"),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
     "CC0-1.0": ("CC0 1.0", "CC0"),
+    "EPL-2.0": ("the Eclipse Public License 2.0", "the Eclipse Public License v2.0"),
+    "EUPL-1.2": ("the EUPL, Version 1.2", "the EUPL 1.2"),
+    "Artistic-2.0": ("the Artistic License 2.0",),
+    "Zlib": ("the zlib License",),
 } | {f"CC-{short}-4.0": (f"CC {short} 4.0", f"a Creative Commons {long} 4.0 International License") for short, long in (
     ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
@@ -154,14 +184,31 @@ def tagged_licences(text: Column) -> Column:
     return F.flatten(tags)
 
 
+def _in_order(rule: Sequence[int]) -> str:
+    """Pattern of the rule's identifiers in a list of them; a repeated first identifier begins a notice anew."""
+    return rf"(?<= ){rule[0]} " + "".join(rf"(?:(?!{rule[0]} )[0-9]+ )*?{number} " for number in rule[1:])
+
+
+def _within(short: Sequence[int], long: Sequence[int]) -> bool:
+    rest = iter(long)
+    return len(short) < len(long) and all(number in rest for number in short)
+
+
 def licences(ids: Column, rules: Sequence[tuple[str, Sequence[int]]] = RULES) -> Column:
-    """Licences of which a rule matches the identifiers, sorted by name."""
+    """Licences of which a rule matches the identifiers, sorted by name.
+
+    A notice counts for the longest rule that it matches: sentences of a longer rule aren't read again as a shorter one.
+    """
     alone = {rule[0]: name for name, rule in rules if len(rule) == 1}
     table = F.create_map(*(F.lit(x) for pair in alone.items() for x in pair)) if alone else None
     named = F.transform(F.filter(ids, lambda k: k.isin(*alone)), lambda k: F.element_at(table, k)) if alone else F.array()
     written = F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), " "), F.lit(" "))
-    matches = [F.when(written.rlike(" " + " (?:[0-9]+ )*".join(map(str, rule)) + " "), F.lit(name))
-               for name, rule in rules if len(rule) > 1]
+    matches = []
+    for name, rule in rules:
+        if len(rule) > 1:
+            longer = sorted((other for _, other in rules if _within(rule, other)), key=len, reverse=True)
+            left = reduce(lambda text, other: F.regexp_replace(text, _in_order(other), ""), longer, written)
+            matches.append(F.when(left.rlike(_in_order(rule)), F.lit(name)))
     found = F.array_sort(F.array_union(named, F.array_compact(F.array(*matches)).cast("array<string>")))
     return F.when(F.size(ids) > 0, found).otherwise(F.array().cast("array<string>"))
 

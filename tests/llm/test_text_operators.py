@@ -140,10 +140,19 @@ def test_every_licence_is_found_as_its_notice_is_usually_wrapped(spark):
             wanted.append(name)
     texts += ["// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT)\nint x;", "It is not\nreleased under the MIT License."]
     found = [row.licence_scan.licences for row in licence_rules.scan(table(spark, texts)).orderBy("doc_id").collect()]
-    assert [(name, text) for name, text, names in zip(wanted, texts, found) if name not in names] == []
+    assert [(name, names, text) for name, text, names in zip(wanted, texts, found) if names != [name]] == []
     assert found[-2:] == [["GPL-2.0-only", "MIT"], []]
 
 
+def test_a_notice_counts_for_its_longest_rule(spark):
+    two, three = (" ".join(licence_rules.SENTENCES[k] + "." for k in rule) for rule in ((14, 15), (14, 15, 16)))
+    texts = [three, two, f"{two}\n{three}", f"{three}\n{two}", f"{three}\n{three}",
+             "                Apache License\n          Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n  TERMS"]
+    found = [row.licence_scan.licences for row in licence_rules.scan(table(spark, texts)).orderBy("doc_id").collect()]
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    assert found == [["BSD-3-Clause"], ["BSD-2-Clause"], both, both, ["BSD-3-Clause"], ["Apache-2.0"]]
+
+
 def test_reworded_items_are_found_and_clean_texts_left(spark):
     items = [prose(30 + k, 40) for k in range(5)]
     reworded = [w for k, w in enumerate(items[0]) if k % 6]
