@@ -5,7 +5,7 @@ A run is one (run_id, trajectory); the operators see it as a trajectory of its o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pseudotrail.operators import cohort as co
@@ -33,6 +33,12 @@ def program_genes(genes: DataFrame, mi_min: float = 0.1, gcv_max: float = 0.98)
     return genes.where(F.col("usable") & (F.col("mi") > mi_min) & ~F.isnan("mi") & (F.col("gcv") < gcv_max))
 
 
+def run_programs(kept: DataFrame) -> DataFrame:
+    """The program of each of ``kept``, by when its curve peaks, in display order."""
+    peaks = kept.select("trajectory", "gene", ((F.array_position("curve", F.array_max("curve")) - 1) / (POINTS - 1)).alias("peak_x"))
+    return cut_lineage(pg.order_programs(pg.tercile_clusters(peaks)))
+
+
 def of_runs(table: DataFrame) -> DataFrame:
     """A result with its runs' own columns in front."""
     run = F.substring_index("trajectory", ":", 1).cast("long").alias("run_id")
@@ -48,8 +54,7 @@ def report_fitted_curves(spark: SparkSession, root: str) -> DataFrame:
     c = Cohort(spark, root)
     genes = cut_lineage(run_genes(c.table("fitted_curves")))
     kept = program_genes(genes)
-    peaks = kept.select("trajectory", "gene", ((F.array_position("curve", F.array_max("curve")) - 1) / (POINTS - 1)).alias("peak_x"))
-    programs = cut_lineage(pg.order_programs(pg.tercile_clusters(peaks)))
+    programs = run_programs(kept)
     terms = cut_lineage(en.dedup_terms(en.significant_terms(en.enrich(programs, c.gene_sets, genes))))
     ordered = cut_lineage(en.order_terms(terms))
     curves = kept.select("trajectory", "gene", F.posexplode("curve").alias("grid_idx", "y")).withColumn("x", F.col("grid_idx") / (POINTS - 1))
@@ -75,3 +80,24 @@ def cluster_fitted_curves(spark: SparkSession, root: str) -> DataFrame:
     """Three groups of each run's program genes by the shape of their curves."""
     genes = program_genes(run_genes(Cohort(spark, root).table("fitted_curves")))
     return of_runs(pg.shape_clusters(genes).drop("peak_x"))
+
+
+def program_consensus(spark: SparkSession, root: str) -> DataFrame:
+    """Which genes keep their program from run to run, and in how many trajectories a gene has the same one.
+
+    A gene's category is its most frequent one, the earlier of equally frequent ones; it is null, like agreement and
+    peak, where no run has the gene in a program.
+    Columns: trajectory, gene, n_runs, n_program, category, agreement, peak_x, n_trajectories.
+    """
+    genes = cut_lineage(run_genes(Cohort(spark, root).table("fitted_curves")))
+    programs = run_programs(program_genes(genes)).select("trajectory", "gene", "category", "peak_x")
+    runs = of_runs(genes.select("trajectory", "gene").join(programs, ["trajectory", "gene"], "left"))
+    counted = runs.groupBy("trajectory", "gene").agg(
+        F.count("*").alias("n_runs"), F.count("category").alias("n_program"), F.median("peak_x").alias("peak_x"),
+        *(F.count_if(F.col("category") == label).alias(label) for label in pg.LABELS))
+    most = F.greatest(*pg.LABELS)
+    category = F.when(F.col("n_program") > 0, F.coalesce(*(F.when(F.col(label) == most, F.lit(label)) for label in pg.LABELS)))
+    same = F.count("category").over(Window.partitionBy("gene", "category"))
+    return counted.withColumn("category", category).select(
+        "trajectory", "gene", "n_runs", "n_program", "category",
+        F.when(F.col("n_program") > 0, most / F.col("n_program")).alias("agreement"), "peak_x", same.alias("n_trajectories"))
