@@ -14,6 +14,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,14 @@ def test_repeated_passages_equal_brute_force(spark, window):
         assert (row.n_words, row.n_removed) == (len(words), len(gone))
 
 
+def test_a_link_that_is_neither_texts_smallest_joins_their_classes():
+    # Texts 1, 10, 11 and 2 form a chain; each is similar to its neighbours only.
+    rows = pd.DataFrame([(key, np.arange(at, at + 10), 0, 0, 0) for at, key in enumerate((1, 10, 11, 2))],
+                        columns=["key", "ngrams", "block", "first", "second"])
+    links = ngram_join._compare(0.8)(rows)
+    assert sorted(links.itertuples(index=False, name=None)) == [(1, 1, 1), (2, 1, 1), (10, 1, 2), (11, 1, 2)]
+
+
 def test_similar_texts_equal_brute_force(spark):
     texts = [None, "", "a b", "a b"]
     for group in range(6):
