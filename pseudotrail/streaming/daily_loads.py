@@ -17,11 +17,9 @@ from pseudotrail.sources.tables import CELLS
 
 def cell_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(CELLS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}" if glob else folder)
 
 
 def daily_counts(stream: DataFrame) -> DataFrame:
