@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pseudotrail import session
 from pseudotrail.functions import joins
 from pseudotrail.operators import adjusted, cohort, contrasts, subjects, variable_genes
 from pseudotrail.plans import jobs
@@ -113,3 +114,18 @@ def test_adjusted_effects_without_enough_samples(spark):
     table = spark.createDataFrame([("T", "PT1", 1, *[None] * 8)], f"trajectory string, subject string, stage_idx int, {kinds}")
     stages = spark.createDataFrame([("T", 2)], "trajectory string, n_stages int")
     assert [tuple(row) for row in adjusted.adjusted_stage_effects(grid, table, stages).collect()] == [("T", "G", "stage_2", 0, 0, None, None)]
+
+
+COUNTS = [("PT1", "a", "G1", 3), ("PT1", "a", "G1", 3), ("PT1", "b", "G1", 3), ("PT1", "b", "G2", 1)]
+PLACED = "trajectory string, subject string, cell_id string, cell_type string, stage_idx int"
+
+
+def test_entries_are_not_repeated_for_each_trajectory(spark):
+    placed = spark.createDataFrame([(name, "PT1", cell, "x", 1) for name in "TU" for cell in "ab"], PLACED)
+    counts = spark.createDataFrame(COUNTS, UMI_COUNTS)
+    assert cohort.typed_entries(counts, placed).count() == 3
+    before = spark.conf.get(session.ALL_KEYS)
+    bulk = session.cut_lineage(cohort.pseudobulk(counts, placed), dealt=True)
+    assert spark.conf.get(session.ALL_KEYS) == before
+    assert sorted((row.trajectory, row.gene, row.value, row.n_cells) for row in bulk.collect()) == [
+        ("T", "G1", 6, 2), ("T", "G2", 1, 1), ("U", "G1", 6, 2), ("U", "G2", 1, 1)]
