@@ -54,3 +54,10 @@ def test_standardized_variance_bounds(spark, sf001):
     out = jobs.standardized_variance(spark, sf001).toPandas()
     assert len(out) > 0
     assert (out["std_var"].dropna() >= 0).all()
+
+
+def test_cells_with_the_same_count_share_a_row(spark):
+    counts = spark.createDataFrame([("PT1", cell, "G1", 2) for cell in "abc"], "subject string, cell_id string, gene string, value long")
+    placed = spark.createDataFrame([("T", "PT1", cell, "x", 1) for cell in "abc"],
+                                   "trajectory string, subject string, cell_id string, cell_type string, stage_idx int")
+    assert [tuple(row) for row in vg.trajectory_entries(counts, placed).collect()] == [("T", "PT1", "G1", 2, 3)]
