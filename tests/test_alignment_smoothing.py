@@ -110,3 +110,12 @@ def test_gene_curves_grid(spark, sf001):
     curves = jobs.gene_curves(spark, sf001)
     pdf = curves.groupBy("trajectory", "gene").count().toPandas()
     assert (pdf["count"] == 100).all()
+
+
+def test_repeated_counts_are_smoothed_once(spark):
+    counts = spark.createDataFrame([("PT1", cell, "G1", 2) for cell in "aab"], "subject string, cell_id string, gene string, value long")
+    cells = spark.createDataFrame([("T", "PT1", cell, t) for cell, t in (("a", 0.1), ("b", 0.9), ("c", 0.9))],
+                                  "trajectory string, subject string, cell_id string, t double")
+    genes = spark.createDataFrame([("T", "G1")], "trajectory string, gene string")
+    rows = smo.curve_summary(cells, counts, genes, bins=2).orderBy("bin").collect()
+    assert [(row.n, round(row["mean"], 6)) for row in rows] == [(1, 1.098612), (2, 0.549306)]
