@@ -241,6 +241,17 @@ def test_pieces_equal_the_library_and_decode_exactly(spark):
     assert [row.decoded for row in rows] == texts
 
 
+def test_decoding_needs_no_python_in_tasks_and_marks_broken_characters(spark):
+    model = pieces.Pieces({"▁a": 0, "é": 1}, {"▁a": 0.0, "é": 0.0}, list(range(100, 356)))
+    # Byte pieces with characters cut off or damaged on purpose.
+    raw = [b" ok", b" \xe2\x82", b" \xffA\xc3", b" \xf0\x9fA", b" \xed\xa0\x80", b""]
+    rows = [[0, 1], None, *([100 + byte for byte in text] for text in raw)]
+    decoded = pieces.decode(spark.createDataFrame([(k, ids) for k, ids in enumerate(rows)], "k int, ids array<int>"), model)
+    assert [row.decoded for row in decoded.orderBy("k").collect()] == [
+        "aé", None, *(text.decode(errors="replace")[1:] for text in raw)]
+    assert "Python" not in decoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_viterbi_fold_finds_the_best_path(spark):
     scores = {"a": -1.0, "b": -1.0, "c": -1.0, "ab": -1.5, "bc": -1.2, "abc": -4.0}
     model = pieces.Pieces({piece: k for k, piece in enumerate(scores)}, scores, list(range(100, 356)), merges=False)
