@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from pseudotrail import session
 from pseudotrail.operators import cohort, packed_counts
 from pseudotrail.sources.tables import UMI_COUNTS
 
@@ -24,3 +27,30 @@ def test_a_cell_is_packed_into_one_row(spark):
     packed = packed_counts.pack_counts(counts, packed_counts.gene_numbers(counts))
     assert packed.count() == 15
     assert sum(len(row.genes) for row in packed.collect()) == len(COUNTS)
+
+
+def test_short_rows_are_handed_over_without_a_byte_limit(spark):
+    before = spark.conf.get(session.BATCH_BYTES)
+    limits = spark.range(1).select(F.lit(1).alias("n")).mapInArrow(lambda batches: batches, "n int")
+    seen = []
+
+    class Watched:
+        """A table that notes the limit at the time it is planned."""
+        sparkSession = spark
+
+        def select(self, *names):
+            seen.append(spark.conf.get(session.BATCH_BYTES))
+            return limits.select(*names)
+
+    assert session.cut_lineage(Watched(), dealt=True).count() == 1
+    assert seen == [str(2**31 - 1)] and spark.conf.get(session.BATCH_BYTES) == before
+
+
+def test_cells_are_unpacked_without_python(spark):
+    """Rows of whole cells can be long, so they must not go to Python in batches limited by rows only."""
+    packed = spark.createDataFrame([("PT1", "a", [3, 1], [5, 6]), ("PT1", "a", [1, 2], [6, 7]), ("PT1", "b", [2], [1])], packed_counts.PACKED)
+    numbers = spark.createDataFrame([(n, f"G{n}") for n in range(4)], "gene_no int, gene string")
+    cells = spark.createDataFrame([("PT1", "a"), ("PT1", "b")], "subject string, cell_id string")
+    found = packed_counts.join_cells(packed, cells, ["subject", "cell_id"], numbers)
+    assert sorted(map(tuple, found.select("cell_id", "gene", "value").collect())) == [("a", "G1", 6), ("a", "G2", 7), ("a", "G3", 5), ("b", "G2", 1)]
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
