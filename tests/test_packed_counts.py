@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from pseudotrail import session
 from pseudotrail.operators import cohort, packed_counts
-from pseudotrail.sources.tables import UMI_COUNTS
+from pseudotrail.plans import derived
+from pseudotrail.sources.tables import UMI_COUNTS, Cohort
 
 # Counts made up for the test, half of them stored twice.
 COUNTS = [(f"PT{s}", f"c{c}", f"G{g}", s + c * g) for s in range(3) for c in range(5) for g in range(c, 9)]
@@ -54,3 +55,23 @@ def test_cells_are_unpacked_without_python(spark):
     found = packed_counts.join_cells(packed, cells, ["subject", "cell_id"], numbers)
     assert sorted(map(tuple, found.select("cell_id", "gene", "value").collect())) == [("a", "G1", 6), ("a", "G2", 7), ("a", "G3", 5), ("b", "G2", 1)]
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_of_usable_genes_read_the_counts_once(spark, sf001, monkeypatch):
+    packed = []
+    monkeypatch.setattr(cohort, "pack_counts", lambda *args: packed.append(args) or packed_counts.pack_counts(*args))
+    c = Cohort(spark, sf001)
+    assert derived.bulk(c).count() and derived.gene_sums(c).count()
+    reads = len(packed)
+    assert cohort.placed_entries(derived.usable_counts(c), derived.tcells(c)).count()
+    assert (reads, len(packed)) == (1, 1)
+
+
+def test_sums_by_type_are_exact_beyond_64_bits(spark):
+    large = 5_000_000_000
+    rows = spark.createDataFrame([("PT1", "a", [1, 2], [large, 3], "T"), ("PT1", "b", [1], [1], "T"), ("PT1", "c", [2], [4], "U")],
+                                 packed_counts.PACKED + ", cell_type string")
+    numbers = spark.createDataFrame([(1, "G1"), (2, "G2")], "gene_no int, gene string")
+    found = packed_counts.type_sums(packed_counts.PackedCounts(rows, numbers), squares=True)
+    assert sorted((r.cell_type, r.gene, r.value, r.n_cells, int(r.squares)) for r in found.collect()) == [
+        ("T", "G1", large + 1, 2, large**2 + 1), ("T", "G2", 3, 1, 9), ("U", "G2", 4, 1, 16)]
